@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options under which every string survives a write and a read unchanged: fields are
-# always quoted, quotes are doubled, edge spaces are kept, and a null (an unquoted empty
-# field) stays apart from an empty string (a quoted empty field).
+# always quoted, quotes are doubled, edge spaces are kept, and a null (written as the
+# unquoted marker \N, as database dumps do) stays apart from an empty string.
 CSV_EXACT = {
     "header": "true",
     "quoteAll": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,7 +29,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header and quoted multi-line fields; every column a string unless ``schema``."""
-    opts = {k: v for k, v in CSV_EXACT.items() if k not in ("quoteAll", "lineSep")}
+    opts = {k: v for k, v in CSV_EXACT.items() if k not in ("quoteAll", "lineSep", "emptyValue")}
     reader = spark.read.options(**opts, multiLine="true", emptyValue="")
     if schema is not None:
         reader = reader.schema(schema)
