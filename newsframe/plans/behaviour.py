@@ -362,3 +362,55 @@ def trend_series_from_impressions(spark: SparkSession, tables: str, last_day: st
         F.col("_h").cast("double").alias("daydiff"),
         clicks_on(F.col("_h") + 5).alias("score"),
     )
+
+
+def daily_click_batches(spark: SparkSession, tables: str) -> tuple[DataFrame, list]:
+    """Clicked items per article and UTC day, stored by day, and the days in order."""
+    counts = (
+        items(spark, tables)
+        .where("clicked")
+        .groupBy("article_id", utc_date("imp_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    path = fresh_dir(spark, "daily_click_batches")
+    counts.write.partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    days = sorted(r.day for r in stored.select("day").distinct().collect())
+    return stored, days
+
+
+def _database(spark: SparkSession, url: str | None, name: str) -> str:
+    return url or f"jdbc:derby:{fresh_dir(spark, name)};create=true"
+
+
+def article_counts_upsert(
+    spark: SparkSession, tables: str, url: str | None = None, properties: dict | None = None, table: str = "ARTICLE_CLICKS"
+) -> DataFrame:
+    """Merge daily click counts into a keyed table, one batch per UTC day in day order.
+
+    New articles are inserted with ``num = newnum = clicks``; known ones get ``newnum``
+    replaced and keep ``num``. Without ``url`` an embedded database in the work folder is used.
+    """
+    from newsframe.sources.jdbc import jdbc_upsert
+
+    db = _database(spark, url, "article_counts_db")
+    stored, days = daily_click_batches(spark, tables)
+    for day in days:
+        batch = stored.where(F.col("day") == F.lit(day)).select(
+            "article_id", F.col("clicks").alias("num"), F.col("clicks").alias("newnum")
+        )
+        jdbc_upsert(batch, db, table, ["article_id"], ["newnum"], properties)
+    return spark.read.jdbc(db, table, properties=dict(properties or {})).select("article_id", "num", "newnum")
+
+
+def article_counts_append(
+    spark: SparkSession, tables: str, url: str | None = None, properties: dict | None = None, table: str = "ARTICLE_CLICKS_LOG"
+) -> DataFrame:
+    """Append daily click counts to a table with plain inserts, one batch per UTC day."""
+    from newsframe.sources.jdbc import jdbc_append
+
+    db = _database(spark, url, "article_counts_db")
+    stored, days = daily_click_batches(spark, tables)
+    for day in days:
+        jdbc_append(stored.where(F.col("day") == F.lit(day)).select("article_id", "day", "clicks"), db, table, properties)
+    return spark.read.jdbc(db, table, properties=dict(properties or {})).select("article_id", "day", "clicks")
