@@ -12,6 +12,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE = r"\p{javaWhitespace}"
+# The same whitespace as an RE2 character class, for reference SQL in other engines.
+SQL_WHITESPACE_CLASS = (
+    r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+)
 # A letter or a decimal digit; tokens without one are punctuation and are not kept.
 WORD_CHAR = r"[\p{L}\p{Nd}]"
 # Spaced-text word: a maximal run of letters (with their combining marks) and digits.

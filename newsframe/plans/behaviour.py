@@ -414,3 +414,137 @@ def article_counts_append(
     for day in days:
         jdbc_append(stored.where(F.col("day") == F.lit(day)).select("article_id", "day", "clicks"), db, table, properties)
     return spark.read.jdbc(db, table, properties=dict(properties or {})).select("article_id", "day", "clicks")
+
+
+# Reference SQL (DuckDB, tables as views named after them): the parsed items of the log.
+ITEMS_SQL_CTE = """
+WITH imp AS (SELECT DISTINCT * FROM impressions),
+parts AS (SELECT impression_id, user_id, imp_time, received_at, history,
+                 string_split_regex(trim(impressions), ' +') AS p FROM imp),
+raw AS (SELECT impression_id, user_id, imp_time, received_at,
+               unnest(range(len(p))) AS position, unnest(p) AS item FROM parts),
+items AS (SELECT impression_id, user_id, imp_time, received_at, CAST(position AS INTEGER) AS position,
+                 TRY_CAST(split_part(item, '-', 1) AS BIGINT) AS article_id,
+                 split_part(item, '-', 2) = '1' AS clicked,
+                 CAST(timezone('UTC', imp_time) AS DATE) AS day
+          FROM raw
+          WHERE regexp_full_match(item, '[0-9]+-[01]') AND TRY_CAST(split_part(item, '-', 1) AS BIGINT) IS NOT NULL)
+"""
+
+PARSED_ITEMS_SQL = ITEMS_SQL_CTE + """
+SELECT impression_id, user_id, imp_time, position, article_id, clicked FROM items
+"""
+
+ITEM_AND_CLICK_COUNTS_SQL = ITEMS_SQL_CTE + """
+SELECT count(*) AS items, count(*) FILTER (WHERE clicked) AS clicked FROM items
+"""
+
+DAILY_CLICKS_SQL = ITEMS_SQL_CTE + """
+SELECT article_id, day, count(*) AS shown, count(*) FILTER (WHERE clicked) AS clicks
+FROM items GROUP BY article_id, day
+"""
+
+CLICK_RANK_BY_DAY_SQL = ITEMS_SQL_CTE + """
+, daily AS (SELECT article_id, day, count(*) FILTER (WHERE clicked) AS clicks FROM items GROUP BY article_id, day)
+SELECT day, article_id, clicks,
+       CAST(rank() OVER (PARTITION BY day ORDER BY clicks DESC) AS INTEGER) AS rank,
+       CAST(dense_rank() OVER (PARTITION BY day ORDER BY clicks DESC) AS INTEGER) AS dense_rank
+FROM daily
+"""
+
+TOP_CLICKED_SQL = ITEMS_SQL_CTE + """
+, c AS (SELECT article_id, count(*) AS clicks FROM items WHERE clicked GROUP BY article_id),
+top AS (SELECT CAST(row_number() OVER (ORDER BY clicks DESC, article_id) AS INTEGER) AS rank, article_id, clicks FROM c)
+SELECT top.rank, top.article_id, top.clicks, a.headline
+FROM top LEFT JOIN articles a ON a.article_id = top.article_id WHERE top.rank <= 100
+"""
+
+IMPRESSION_SEQUENCE_SQL = """
+SELECT user_id, impression_id, imp_time,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY imp_time, impression_id) AS INTEGER) AS seq
+FROM (SELECT DISTINCT * FROM impressions)
+"""
+
+DAYTIME_IMPRESSIONS_SQL = """
+SELECT impression_id, user_id, CAST(hour(timezone('UTC', imp_time)) AS INTEGER) AS hour
+FROM (SELECT DISTINCT * FROM impressions) WHERE hour(timezone('UTC', imp_time)) < 22
+"""
+
+HISTORY_COLUMNS_SQL = """
+WITH h AS (SELECT impression_id,
+                  list_transform(list_filter(string_split_regex(history, ' +'), lambda x: x <> ''),
+                                 lambda x: TRY_CAST(x AS BIGINT)) AS ids
+           FROM (SELECT DISTINCT * FROM impressions))
+SELECT impression_id, ids[1] AS h0, ids[2] AS h1, ids[3] AS h2, CAST(len(ids) AS INTEGER) AS n_history FROM h
+"""
+
+USER_SESSIONS_SQL = ITEMS_SQL_CTE + """
+, clicks AS (SELECT impression_id, count(*) FILTER (WHERE clicked) AS c FROM items GROUP BY impression_id),
+ordered AS (SELECT i.user_id, i.impression_id, i.imp_time, coalesce(c.c, 0) AS c,
+                   lag(i.imp_time) OVER (PARTITION BY i.user_id ORDER BY i.imp_time, i.impression_id) AS prev
+            FROM imp i LEFT JOIN clicks c USING (impression_id)),
+marked AS (SELECT *, sum(CASE WHEN prev IS NULL OR imp_time - prev > INTERVAL 30 MINUTES THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY user_id ORDER BY imp_time, impression_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+           FROM ordered)
+SELECT user_id, min(imp_time) AS session_start, max(imp_time) + INTERVAL 30 MINUTES AS session_end,
+       count(*) AS impressions, CAST(sum(c) AS BIGINT) AS clicks
+FROM marked GROUP BY user_id, sid
+"""
+
+TRANSITIONS_SQL_CTE = """
+WITH h AS (SELECT list_transform(list_filter(string_split_regex(history, ' +'), lambda x: x <> ''),
+                                 lambda x: TRY_CAST(x AS BIGINT)) AS ids
+           FROM (SELECT DISTINCT * FROM impressions)),
+steps AS (SELECT ids[i] AS a, ids[i + 1] AS b FROM (SELECT ids, unnest(range(1, len(ids))) AS i FROM h)),
+edges AS (SELECT a AS src, b AS dst, count(*) AS w FROM steps
+          WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b GROUP BY a, b)
+"""
+
+LINK_CONTRIBUTIONS_SQL = TRANSITIONS_SQL_CTE + """
+SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS contribution FROM edges
+"""
+
+ARTICLE_PARTITION_PROFILE_SQL = ITEMS_SQL_CTE + """
+SELECT CAST(((article_id % 16) + 16) % 16 AS INTEGER) AS partition, count(*) AS rows,
+       count(DISTINCT article_id) AS keys
+FROM items GROUP BY 1
+"""
+
+COMPACT_IMPRESSIONS_SQL = "SELECT * FROM impressions"
+
+ARTICLE_COUNTS_APPEND_SQL = ITEMS_SQL_CTE + """
+SELECT article_id, day, count(*) AS clicks FROM items WHERE clicked GROUP BY article_id, day
+"""
+
+ARTICLE_COUNTS_UPSERT_SQL = ITEMS_SQL_CTE + """
+, d AS (SELECT article_id, day, count(*) AS clicks FROM items WHERE clicked GROUP BY article_id, day)
+SELECT article_id, arg_min(clicks, day) AS num, arg_max(clicks, day) AS newnum FROM d GROUP BY article_id
+"""
+
+TREND_SERIES_FROM_IMPRESSIONS_SQL = ITEMS_SQL_CTE + """
+, first AS (SELECT article_id, min(day) AS d0 FROM items GROUP BY article_id),
+per_day AS (SELECT i.article_id, CAST(date_diff('day', f.d0, i.day) + 1 AS INTEGER) AS k,
+                   count(*) FILTER (WHERE i.clicked) AS clicks
+            FROM items i JOIN first f USING (article_id) GROUP BY 1, 2),
+arts AS (SELECT article_id FROM first WHERE d0 + INTERVAL 9 DAY <= DATE '2020-09-30'),
+h AS (SELECT article_id, CAST(x AS INTEGER) AS h FROM arts, range(1, 6) t(x))
+SELECT h.article_id,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 1), 0) AS DOUBLE) AS day1,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 2), 0) AS DOUBLE) AS day2,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 3), 0) AS DOUBLE) AS day3,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 4), 0) AS DOUBLE) AS day4,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 5), 0) AS DOUBLE) AS day5,
+       CAST(h.h AS DOUBLE) AS daydiff,
+       CAST(coalesce((SELECT clicks FROM per_day p WHERE p.article_id = h.article_id AND p.k = 5 + h.h), 0) AS DOUBLE) AS score
+FROM h
+"""
+
+STREAM_IMPRESSIONS_SQL = "SELECT DISTINCT * FROM impressions"
+
+STREAM_HOURLY_CLICKS_SQL = ITEMS_SQL_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, imp_time) AS window_start, article_id, count(*) AS clicks
+FROM items
+WHERE clicked AND received_at <= time_bucket(INTERVAL 1 HOUR, imp_time) + INTERVAL 7 HOUR
+GROUP BY 1, 2
+"""
