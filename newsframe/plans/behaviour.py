@@ -548,3 +548,21 @@ FROM items
 WHERE clicked AND received_at <= time_bucket(INTERVAL 1 HOUR, imp_time) + INTERVAL 7 HOUR
 GROUP BY 1, 2
 """
+
+
+
+def _unrolled_rank_sql(rounds: int) -> str:
+    steps = [
+        f"r{k} AS (SELECT n.node, 0.15 + 0.85 * coalesce(c.s, 0.0) AS rank FROM nodes n LEFT JOIN "
+        f"(SELECT norm.dst, sum(norm.p * r{k - 1}.rank) AS s FROM norm JOIN r{k - 1} ON r{k - 1}.node = norm.src "
+        f"GROUP BY norm.dst) c ON c.dst = n.node)"
+        for k in range(1, rounds + 1)
+    ]
+    return ",\n".join(steps) + f"\nSELECT node AS article_id, rank FROM r{rounds}"
+
+
+TRANSITION_RANK_SQL = TRANSITIONS_SQL_CTE + """
+, nodes AS (SELECT DISTINCT x AS node FROM (SELECT unnest(ids) AS x FROM h) WHERE x IS NOT NULL),
+norm AS (SELECT src, dst, w / sum(w) OVER (PARTITION BY src) AS p FROM edges),
+r0 AS (SELECT node, 1.0::DOUBLE AS rank FROM nodes),
+""" + _unrolled_rank_sql(10)

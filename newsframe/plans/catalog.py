@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from newsframe.functions.dates import month_label, parse_pub_day
-from newsframe.functions.text import is_blank, register_clean_text, strip_whitespace, trim_whitespace
+from newsframe.functions.text import (
+    SQL_WHITESPACE_CLASS,
+    is_blank,
+    register_clean_text,
+    strip_whitespace,
+    trim_whitespace,
+)
 from newsframe.operators.indexing import dense_index
 from newsframe.operators.segment import clean_words
 from newsframe.session import fresh_dir
@@ -261,3 +267,83 @@ def near_duplicate_articles_approx(
         F.col("datasetB.article_id").alias("article_b"),
         (F.lit(1.0) - F.col("dist")).alias("estimate"),
     ).where(F.col("article_a") < F.col("article_b"))
+
+
+# Reference SQL (DuckDB, tables as views named after them).
+_WS = SQL_WHITESPACE_CLASS
+
+
+class _Sql:
+    def __init__(self, template: str):
+        self.template = template
+
+    def format(self, c: str) -> str:
+        return self.template.replace("{c}", c)
+
+
+_TRIM = _Sql("regexp_replace({c}, '^" + _WS + "+|" + _WS + "+$', '', 'g')")
+_STRIP = _Sql("regexp_replace({c}, '" + _WS + "+', '', 'g')")
+_PUB_DAY = (
+    "CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_STRPTIME({t}, '%Y-%m-%d') AS DATE) "
+    "WHEN regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN CAST(TRY_STRPTIME({t}, '%Y/%m/%d') AS DATE) "
+    "WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "THEN CAST(TRY_STRPTIME(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END"
+).replace("{{", "{").replace("}}", "}").replace("{t}", _TRIM.format(c="pub_date"))
+
+PUB_DATES_SQL = f"""
+SELECT article_id, {_PUB_DAY} AS pub_day, substr(CAST({_PUB_DAY} AS VARCHAR), 1, 7) AS month FROM articles
+"""
+
+ARTICLES_AS_TEXT_SQL = "SELECT CAST(article_id AS VARCHAR) AS article_id, pub_date, tag, headline FROM articles"
+
+DENSE_ARTICLE_INDEX_SQL = f"""
+SELECT article_id, row_number() OVER (ORDER BY {_PUB_DAY} NULLS LAST, article_id) - 1 AS idx FROM articles
+"""
+
+_TAG_MONTH = f"""
+WITH t AS (SELECT {_TRIM.format(c="tag")} AS tag, substr(CAST({_PUB_DAY} AS VARCHAR), 1, 7) AS month,
+                  coalesce(length({_TRIM.format(c="headline")}) > 0, false) AS has_headline,
+                  coalesce(length(content), 0) AS chars
+           FROM articles)
+SELECT tag, month, has_headline, CAST(GROUPING(tag, month, has_headline) AS INTEGER) AS gid,
+       count(*) AS articles, CAST(sum(chars) AS BIGINT) AS chars
+FROM t GROUP BY """
+
+TAG_MONTH_GROUPING_SETS_SQL = _TAG_MONTH + "GROUPING SETS ((tag, month), (tag, has_headline))"
+TAG_MONTH_ROLLUP_SQL = _TAG_MONTH + "ROLLUP (tag, month, has_headline)"
+TAG_MONTH_CUBE_SQL = _TAG_MONTH + "CUBE (tag, month, has_headline)"
+
+TAG_SHARE_SQL = f"""
+WITH t AS (SELECT {_TRIM.format(c="tag")} AS tag FROM articles)
+SELECT tag, count(*) AS articles, 100.0 * count(*) / (SELECT count(*) FROM articles) AS share FROM t GROUP BY tag
+"""
+
+DISTINCT_TAGS_SQL = f"""
+SELECT DISTINCT {_TRIM.format(c="tag")} AS tag FROM articles WHERE length({_TRIM.format(c="tag")}) > 0
+"""
+
+ARTICLES_MATCHING_SQL = f"""
+WITH top AS (SELECT {_TRIM.format(c="tag")} AS t, count(*) AS n FROM articles
+             WHERE length({_TRIM.format(c="tag")}) > 0 GROUP BY 1 ORDER BY n DESC, t LIMIT 1)
+SELECT article_id, headline FROM articles, top
+WHERE {_TRIM.format(c="tag")} = top.t
+  AND (coalesce(contains(headline, substr(top.t, 1, 1)), false) OR coalesce(contains(content, substr(top.t, 1, 1)), false))
+"""
+
+CLEAN_HEADLINE_SQL = f"SELECT article_id, {_STRIP.format(c='headline')} AS clean_headline FROM articles"
+
+WORD_LISTS_SQL = f"""
+SELECT DISTINCT 'stop' AS list, lower({_TRIM.format(c="word")}) AS word FROM stopwords
+WHERE length({_TRIM.format(c="word")}) > 0
+UNION ALL
+SELECT DISTINCT 'lexicon' AS list, lower({_TRIM.format(c="word")}) AS word FROM lexicon
+WHERE length({_TRIM.format(c="word")}) > 0
+"""
+
+EXACT_DUPLICATES_SQL = f"""
+WITH k AS (SELECT article_id, {_STRIP.format(c="content")} AS key FROM articles)
+SELECT min(article_id) AS canonical_id, list_sort(list(article_id)) AS members, CAST(count(*) AS INTEGER) AS n
+FROM k WHERE length(key) > 0 GROUP BY key HAVING count(*) >= 2
+"""
+
+ROUNDTRIP_ARTICLES_SQL = "SELECT article_id, pub_date, tag, headline, content FROM articles"

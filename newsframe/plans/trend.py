@@ -176,3 +176,45 @@ def forecast_report(
     if report_dir is not None:
         write_json_by_key(report, "article_id", report_dir)
     return report
+
+
+# Reference SQL (DuckDB, tables as views named after them).
+_T = "regexp_replace({c}, '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{{3000}}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{{3000}}]+$', '', 'g')"
+_NUM = "CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+_ID = "CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+SCORING_TYPED_SQL = (
+    "WITH t AS (SELECT " + _ID.format(t=_T.format(c="id")) + " AS id, "
+    + ", ".join(_NUM.format(t=_T.format(c=c)) + f" AS {c}" for c in FEATURES)
+    + " FROM trend_scoring) SELECT * FROM t WHERE "
+    + " OR ".join(f"{c} IS NOT NULL" for c in FEATURES)
+)
+
+# NaN is tested through its text form: DuckDB's Parquet filter pushdown drops isnan().
+CLEAN_TRAINING_SQL = "SELECT DISTINCT * FROM trend_train WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND lower(CAST({c} AS VARCHAR)) <> 'nan'" for c in TRAIN_COLUMNS
+)
+
+TRAINING_LINES_SQL = "SELECT * FROM trend_train"
+
+PREDICT_DEFAULT_SQL = (
+    "WITH t AS (" + SCORING_TYPED_SQL + ") SELECT id, daydiff, "
+    + " + ".join([f"{DEFAULT_INTERCEPT}"] + [f"{b} * {c}" for c, b in zip(FEATURES, DEFAULT_COEFFICIENTS)])
+    + " AS prediction FROM t WHERE id IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES)
+)
+
+SCORING_LONG_SQL = (
+    "WITH t AS (" + SCORING_TYPED_SQL + ") "
+    + " UNION ALL ".join(
+        f"SELECT id, daydiff, {d} AS day, day{d} AS reads FROM t WHERE id IS NOT NULL AND daydiff IS NOT NULL"
+        for d in range(1, 6)
+    )
+)
+
+SERIES_TEXT_SQL = (
+    "WITH t AS (" + SCORING_TYPED_SQL + ") SELECT id, '[' || "
+    + " || ',' || ".join(f"coalesce(CAST(max(day{d}) AS VARCHAR), 'null')" for d in range(1, 6))
+    + " || ']' AS real_scores, coalesce(string_agg(CAST(daydiff AS VARCHAR), ',' ORDER BY daydiff), '') AS horizons"
+    + " FROM t WHERE id IS NOT NULL GROUP BY id"
+)

@@ -21,6 +21,7 @@ CASES = [
     (b.article_counts_append, b.ARTICLE_COUNTS_APPEND_SQL),
     (b.article_counts_upsert, b.ARTICLE_COUNTS_UPSERT_SQL),
     (b.trend_series_from_impressions, b.TREND_SERIES_FROM_IMPRESSIONS_SQL),
+    (b.article_transition_rank, b.TRANSITION_RANK_SQL),
 ]
 
 
