@@ -178,11 +178,15 @@ def client_log_json_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Single values by JSON path from each distinct line's payload text, without a schema."""
     df = read_table(spark, tables, "client_logs").select("line").distinct()
     key, payload = split_line(F.col("line"))
+    df = df.select(key.alias("line_key"), payload.alias("p"))
+    # A truncated payload may still yield the fields before the break; treat it as malformed.
+    valid = F.json_object_keys("p").isNotNull()
     return df.select(
-        key.alias("line_key"),
-        F.get_json_object(payload, "$.device_type").alias("device_type"),
-        F.get_json_object(payload, "$.reads[0].article_id").alias("first_article"),
-        F.get_json_object(payload, "$.ab.exp").alias("ab_exp"),
+        "line_key",
+        *[
+            F.when(valid, F.get_json_object("p", path)).alias(name)
+            for name, path in (("device_type", "$.device_type"), ("first_article", "$.reads[0].article_id"), ("ab_exp", "$.ab.exp"))
+        ],
     )
 
 
@@ -244,3 +248,74 @@ def json_roundtrip(spark: SparkSession, path: str) -> DataFrame:
     from newsframe.sources.files import cast_to_schema, read_json_lines
 
     return cast_to_schema(read_json_lines(spark, path), PARSED_SCHEMA)
+
+
+# Reference SQL (DuckDB, tables as views named after them): distinct lines split at the
+# first hyphen, payload trimmed, and the parsed rows of valid JSON objects.
+LINES_SQL_CTE = """
+WITH l AS (SELECT DISTINCT line FROM client_logs),
+s AS (SELECT line,
+             CASE WHEN strpos(line, '-') > 0 THEN substr(line, 1, strpos(line, '-') - 1) ELSE line END AS line_key,
+             CASE WHEN strpos(line, '-') > 0 THEN trim(substr(line, strpos(line, '-') + 1), ' \t\n\r') END AS payload
+      FROM l),
+v0 AS (SELECT *, CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END
+                AS valid FROM s),
+v AS (SELECT line, line_key, valid, CASE WHEN valid THEN payload END AS payload FROM v0),
+p AS (SELECT line_key, payload,
+             TRY_CAST(json_extract_string(payload, '$.device_id') AS BIGINT) AS device_id,
+             json_extract_string(payload, '$.device_type') AS device_type,
+             json_extract_string(payload, '$.ip') AS ip,
+             json_extract_string(payload, '$.cn') AS cn,
+             to_timestamp(TRY_CAST(json_extract_string(payload, '$.timestamp') AS DOUBLE)) AS event_time,
+             CAST(coalesce(json_array_length(payload, '$.reads'), 0) AS INTEGER) AS n_reads,
+             json_extract_string(payload, '$.ab.exp') AS ab_exp,
+             TRY_CAST(json_extract_string(payload, '$.ab.bucket') AS INTEGER) AS ab_bucket
+      FROM v WHERE valid),
+reads AS (SELECT device_id, event_time, CAST(pos AS INTEGER) AS pos,
+                 TRY_CAST(json_extract_string(r, '$.article_id') AS BIGINT) AS article_id,
+                 TRY_CAST(json_extract_string(r, '$.secs') AS INTEGER) AS secs,
+                 TRY_CAST(json_extract_string(r, '$.scroll') AS INTEGER) AS scroll, device_type
+          FROM (SELECT device_id, event_time, device_type,
+                       unnest(range(len(CAST(json_extract(payload, '$.reads') AS JSON[])))) AS pos,
+                       unnest(CAST(json_extract(payload, '$.reads') AS JSON[])) AS r
+                FROM p WHERE json_type(payload, '$.reads') = 'ARRAY'))
+"""
+
+PARSED_CLIENT_SQL = LINES_SQL_CTE + """
+SELECT line_key, device_id, device_type, ip, cn, event_time, n_reads, ab_exp, ab_bucket FROM p
+"""
+
+CLIENT_READS_SQL = LINES_SQL_CTE + "SELECT device_id, event_time, pos, article_id, secs, scroll FROM reads"
+
+DEVICE_READ_LISTS_SQL = LINES_SQL_CTE + """
+SELECT device_id, list_sort(list(article_id)) AS articles FROM reads GROUP BY device_id
+"""
+
+DEVICE_TYPE_SETS_SQL = LINES_SQL_CTE + """
+SELECT device_id, string_agg(DISTINCT device_type || ':' || cn, ',' ORDER BY device_type || ':' || cn) AS pairs
+FROM p WHERE device_type IS NOT NULL AND cn IS NOT NULL GROUP BY device_id
+"""
+
+DEVICE_REGION_SQL = LINES_SQL_CTE + """
+SELECT device_id, event_time, cn,
+       CASE cn WHEN 'cn-north' THEN 'North' WHEN 'cn-east' THEN 'East' WHEN 'cn-south' THEN 'South'
+               WHEN 'cn-west' THEN 'West' WHEN 'hk' THEN 'Hong Kong' WHEN 'sg' THEN 'Singapore'
+               ELSE 'unknown' END AS region
+FROM p
+"""
+
+DEVICE_SUBNET_SQL = LINES_SQL_CTE + """
+SELECT CASE WHEN strpos(ip, '.') > 0 THEN regexp_extract(ip, '^(.*)[.]', 1) ELSE ip END AS subnet,
+       count(DISTINCT device_id) AS devices, count(*) AS lines
+FROM p WHERE ip IS NOT NULL GROUP BY 1
+"""
+
+JSON_PATHS_SQL = LINES_SQL_CTE + """
+SELECT line_key,
+       CASE WHEN valid THEN json_extract_string(payload, '$.device_type') END AS device_type,
+       CASE WHEN valid THEN json_extract_string(payload, '$.reads[0].article_id') END AS first_article,
+       CASE WHEN valid THEN json_extract_string(payload, '$.ab.exp') END AS ab_exp
+FROM v
+"""
+
+ENVELOPE_FIELDS_SQL = LINES_SQL_CTE + "SELECT device_id, device_type FROM p"
