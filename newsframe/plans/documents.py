@@ -79,3 +79,9 @@ def english_news_clusters(spark: SparkSession, tables: str, k: int = 3, features
     )
     model = pipe.fit(lemmas)
     return model.transform(lemmas).select("doc_id", F.col("cluster").cast("int"))
+
+
+# Reference SQL (DuckDB): lower-cased runs of letters, marks and digits per document.
+TOKENS_SQL = """
+SELECT doc_id, coalesce(regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{Nd}]+'), []) AS tokens FROM documents
+"""
