@@ -81,7 +81,10 @@ def segment_udf(spark, words: list[str]):
             lambda ps: None if ps is None else [[] if t is None else scan(t, lexicon, sizes, fb) for t in ps]
         )
 
-    return _segment, _segment_pieces
+    # Declared non-deterministic only so that the optimizer never copies the scan into a
+    # filter it infers (for example ``size(tokens) > 0`` before an explode) and pushes
+    # below the repartition that spreads the text: the scan then runs once per row.
+    return _segment.asNondeterministic(), _segment_pieces.asNondeterministic()
 
 
 def remove_stopwords(tokens: Column, stop_words: list[str]) -> Column:
