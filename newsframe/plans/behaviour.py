@@ -166,12 +166,18 @@ def click_map(c: Column) -> Column:
 
     Entries are sorted by key, so the map iterates in ascending key order.
     """
-    entries = F.transform(c, lambda e: F.struct(e["article_id"].alias("key"), F.when(e["clicked"], 1).otherwise(0).alias("value")))
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
+    # Sort by key, latest position first, then keep the first entry of each key.
+    keyed = F.array_sort(
+        F.transform(
+            c,
+            lambda e: F.struct(
+                e["article_id"].alias("key"), (-e["position"]).alias("_neg_pos"),
+                F.when(e["clicked"], 1).otherwise(0).alias("value"),
+            ),
+        )
     )
-    return F.map_from_entries(F.array_sort(last))
+    first = F.filter(keyed, lambda e, i: (i == 0) | (F.get(keyed, i - 1)["key"] != e["key"]))
+    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["key"], e["value"])))
 
 
 def impression_click_map(spark: SparkSession, tables: str) -> DataFrame:

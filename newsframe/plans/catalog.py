@@ -15,6 +15,7 @@ from newsframe.functions.text import (
     trim_whitespace,
 )
 from newsframe.operators.indexing import dense_index
+from newsframe.operators.layout import spread
 from newsframe.operators.segment import clean_words
 from newsframe.session import fresh_dir
 from newsframe.sources.files import read_csv_multiline, write_csv, write_json_lines
@@ -196,11 +197,12 @@ def exact_duplicate_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def shingles(spark: SparkSession, tables: str, width: int = 5) -> DataFrame:
     """``(article_id, shingle)``: the distinct ``width``-character substrings of each body key."""
-    k = body_keys(spark, tables)
+    k = spread(body_keys(spark, tables))
     n = F.length("key")
-    subs = F.when(n < width, F.array("key")).otherwise(
-        F.transform(F.sequence(F.lit(1), n - width + 1), lambda i: F.substring("key", i, width))
-    )
+    # A zero-width lookahead at every position captures the next ``width`` characters in one
+    # linear pass; positional substrings would rescan the UTF-8 text from its start each time.
+    every = F.regexp_extract_all("key", F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
+    subs = F.when(n < width, F.array("key")).otherwise(every)
     return k.select("article_id", F.explode(F.array_distinct(subs)).alias("shingle"))
 
 
