@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from newsframe.functions.dates import utc_date, utc_hour
-from newsframe.operators.indexing import dense_index
+from newsframe.operators.indexing import dense_index, sessionize
 from newsframe.operators.rank import propagate
 from newsframe.session import cut_lineage, fresh_dir
 from newsframe.sources.tables import table_path
@@ -245,21 +245,21 @@ def history_columns(spark: SparkSession, tables: str) -> DataFrame:
 def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
     """Reading sessions: runs of a reader's impressions at most ``gap_minutes`` apart.
 
-    ``session_window`` merges sessions partially on the map side, so a very active reader
-    reaches the shuffle as a few sessions per task rather than as all of its lines.
+    Sessions are found on a layout range-partitioned by (reader, time), so the crawler that
+    holds a tenth of the log is split over many tasks; the final grouping is by
+    (reader, session number), which spreads a busy reader's sessions over the cluster.
     """
     imps = with_items(distinct_impressions(spark, tables)).select(
-        "user_id", "imp_time", F.size(F.filter("items", lambda e: e["clicked"])).alias("_clicks")
+        "user_id", "impression_id", "imp_time", F.size(F.filter("items", lambda e: e["clicked"])).alias("_clicks")
     )
-    # Windows are half-open, so a gap of exactly gap_minutes needs one more microsecond.
-    win = F.session_window("imp_time", f"{gap_minutes} minutes 1 microsecond")
-    s = imps.groupBy("user_id", win.alias("w")).agg(
+    s = sessionize(imps, "user_id", "imp_time", "impression_id", gap_minutes * 60 * 1_000_000)
+    g = s.groupBy("user_id", "session").agg(
         F.min("imp_time").alias("session_start"),
         F.max("imp_time").alias("_last"),
         F.count(F.lit(1)).alias("impressions"),
         F.sum("_clicks").cast("bigint").alias("clicks"),
     )
-    return s.select(
+    return g.select(
         "user_id",
         "session_start",
         (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),

@@ -79,8 +79,11 @@ def word_scores(words: DataFrame, by: list[str]) -> DataFrame:
     and H, C count all kept headline and body words within the same ``by`` group; words
     missing from either field get no score.
     """
-    counts = words.groupBy(*by, "word").agg(
-        F.count_if(F.col("field") == "headline").alias("h"), F.count_if(F.col("field") == "content").alias("c")
+    # Counts feed both the totals and the scores; store them once so segmentation runs once.
+    counts = cut_lineage(
+        words.groupBy(*by, "word").agg(
+            F.count_if(F.col("field") == "headline").alias("h"), F.count_if(F.col("field") == "content").alias("c")
+        )
     )
     if by:
         totals = counts.groupBy(*by).agg(F.sum("h").alias("_h_total"), F.sum("c").alias("_c_total"))
@@ -170,7 +173,8 @@ def n_articles(spark: SparkSession, tables: str):
 
 def tf_idf_unhashed(spark: SparkSession, tables: str, min_df: int = 0) -> DataFrame:
     """TF-IDF of every term in every article body; terms are words, not hash buckets."""
-    out = with_idf(term_counts(spark, tables), "term", n_articles(spark, tables), min_df)
+    counts = cut_lineage(term_counts(spark, tables))
+    out = with_idf(counts, "term", n_articles(spark, tables), min_df)
     return out.select("article_id", "term", "count", "tf_idf")
 
 
@@ -192,7 +196,7 @@ def hashed_term_counts(spark: SparkSession, tables: str, buckets: int = 2000) ->
 
 def hashed_tf_idf(spark: SparkSession, tables: str, buckets: int = 2000) -> DataFrame:
     """TF-IDF over hashed buckets; a bucket's document frequency counts articles using it."""
-    counts = hashed_term_counts(spark, tables, buckets)
+    counts = cut_lineage(hashed_term_counts(spark, tables, buckets))
     return with_idf(counts, "bucket", n_articles(spark, tables)).select("article_id", "bucket", "tf_idf")
 
 

@@ -131,3 +131,19 @@ def test_articles_json_parses_back(spark, sf001):
     arts = {r.article_id: r.asDict() for r in spark.read.parquet(f"{sf001}/articles.parquet").collect()}
     for r in catalog.articles_to_json(spark, sf001).collect():
         assert json.loads(r.json) == {k: v for k, v in arts[r.article_id].items() if v is not None}
+
+
+def test_sessions_with_a_hot_reader(spark):
+    import datetime as dt
+
+    from newsframe.operators.indexing import sessionize
+
+    # Made-up readers: one very active reader, gaps of exactly 30 minutes and of a bit more.
+    base = dt.datetime(2020, 9, 1)
+    rows = [("hot", i, base + dt.timedelta(minutes=10 * i + (40 if i >= 500 else 0))) for i in range(1000)]
+    rows += [("b", 2000, base), ("b", 2001, base + dt.timedelta(minutes=30)),
+             ("b", 2002, base + dt.timedelta(minutes=60, microseconds=1))]
+    df = spark.createDataFrame(rows, "u string, id long, t timestamp")
+    got = {(r.u, r.id): r.session for r in sessionize(df, "u", "t", "id", 30 * 60 * 1_000_000, partitions=5).collect()}
+    assert {got[("hot", i)] for i in range(500)} == {1} and {got[("hot", i)] for i in range(500, 1000)} == {2}
+    assert (got[("b", 2000)], got[("b", 2001)], got[("b", 2002)]) == (1, 1, 2)
