@@ -164,20 +164,15 @@ def daytime_impressions(spark: SparkSession, tables: str, before: int = 22) -> D
 def click_map(c: Column) -> Column:
     """Map article id to click label of an item array; an article's last item wins.
 
-    Entries are sorted by key, so the map iterates in ascending key order.
+    Keys are the distinct ids in ascending order, so the map iterates in key order; each
+    value is looked up at the key's first position in the reversed item list.
     """
-    # Sort by key, latest position first, then keep the first entry of each key.
-    keyed = F.array_sort(
-        F.transform(
-            c,
-            lambda e: F.struct(
-                e["article_id"].alias("key"), (-e["position"]).alias("_neg_pos"),
-                F.when(e["clicked"], 1).otherwise(0).alias("value"),
-            ),
-        )
-    )
-    first = F.filter(keyed, lambda e, i: (i == 0) | (F.get(keyed, i - 1)["key"] != e["key"]))
-    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["key"], e["value"])))
+    ids = F.transform(c, lambda e: e["article_id"])
+    rev_ids = F.reverse(ids)
+    rev_labels = F.reverse(F.transform(c, lambda e: F.when(e["clicked"], 1).otherwise(0)))
+    keys = F.array_sort(F.array_distinct(ids))
+    values = F.transform(keys, lambda k: F.element_at(rev_labels, F.array_position(rev_ids, k).cast("int")))
+    return F.map_from_arrays(keys, values)
 
 
 def impression_click_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -205,15 +200,20 @@ def explode_click_map(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_user_click_maps(spark: SparkSession, tables: str) -> DataFrame:
-    """Per reader and UTC day, the union of the day's click maps; later impressions win."""
-    m = with_items(distinct_impressions(spark, tables)).withColumn("labels", click_map(F.col("items")))
-    entries = m.select(
+    """Per reader and UTC day, the union of the day's click maps; later impressions win.
+
+    Each (reader, day, article) takes the label of its latest listing, ordered by
+    impression time, impression id and position, in one aggregation with partial
+    aggregation before the shuffle; the map is built from those rows.
+    """
+    it = items(spark, tables).select(
         "user_id",
         utc_date("imp_time").alias("day"),
-        F.struct("imp_time", "impression_id").alias("_when"),
-        F.explode("labels").alias("key", "value"),
+        F.col("article_id").alias("key"),
+        F.struct("imp_time", "impression_id", "position").alias("_when"),
+        F.when(F.col("clicked"), 1).otherwise(0).alias("value"),
     )
-    latest = entries.groupBy("user_id", "day", "key").agg(F.max_by("value", "_when").alias("value"))
+    latest = it.groupBy("user_id", "day", "key").agg(F.max_by("value", "_when").alias("value"))
     return latest.groupBy("user_id", "day").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("labels")
     )
