@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsframe.operators.layout import shuffle_partitions
 from newsframe.session import cut_lineage
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -30,7 +31,7 @@ def dense_index(
     ``order`` must make rows unique within a group for the numbering to be deterministic.
     """
     by = list(by or [])
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(k).asc_nulls_first() for k in by] + list(order)
     # Freeze the range layout: partition boundaries come from a sample and must not
     # change between the count pass and the numbering pass.
@@ -61,7 +62,7 @@ def sessionize(df: DataFrame, by: str, ts: str, tie: str, gap_us: int, partition
     session starts locally, and two small per-partition summaries supply the previous
     partition's last time and the number of sessions already started in the group.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(by).asc(), F.col(ts).asc(), F.col(tie).asc()]
     laid = cut_lineage(
         df.repartitionByRange(n, *keys)

@@ -16,3 +16,8 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle width, used for explicit range and hash layouts."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

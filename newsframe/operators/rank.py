@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsframe.operators.layout import shuffle_partitions
 from newsframe.session import cut_lineage
 
 
@@ -44,7 +45,7 @@ def propagate(
     src = [f"src_{k}" for k in keys]
     dst = [f"dst_{k}" for k in keys]
     spark = nodes.sparkSession
-    n = spark.sparkContext.defaultParallelism
+    n = shuffle_partitions(spark)
     norm = cut_lineage(normalise_edges(edges, keys).repartition(n, *src))
     nodes = nodes.select(*keys).distinct()
     ranks = nodes.withColumn("rank", F.lit(float(initial)))

@@ -187,7 +187,10 @@ def body_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_duplicate_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of two or more articles whose whitespace-free bodies are identical."""
-    groups = body_keys(spark, tables).groupBy("key").agg(
+    # Group on a SHA-256 digest of the key: 32 bytes per row cross the shuffle instead of
+    # whole bodies, and member lists are built partially on each task before it.
+    keyed = body_keys(spark, tables).select("article_id", F.sha2(F.col("key"), 256).alias("digest"))
+    groups = keyed.groupBy("digest").agg(
         F.min("article_id").alias("canonical_id"),
         F.sort_array(F.collect_list("article_id")).alias("members"),
         F.count(F.lit(1)).cast("int").alias("n"),
