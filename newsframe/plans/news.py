@@ -183,15 +183,25 @@ def tf_idf_min_df(spark: SparkSession, tables: str) -> DataFrame:
     return tf_idf_unhashed(spark, tables, min_df=2)
 
 
-def hashed_term_counts(spark: SparkSession, tables: str, buckets: int = 2000) -> DataFrame:
-    """Body term counts per article in hashed buckets.
+def term_buckets(terms: DataFrame, buckets: int) -> DataFrame:
+    """``(term, bucket)`` for distinct terms: standard 32-bit MurmurHash3 (x86, seed 42) of
+    the UTF-8 bytes, modulo ``buckets`` and non-negative, as ``HashingTF`` computes it.
 
-    The bucket is Spark's ``hash`` (32-bit MurmurHash3 x86, seed 42, over the UTF-8 bytes)
-    modulo ``buckets``, non-negative: the same function ``HashingTF`` uses.
+    Each distinct term is hashed once; occurrences then join to it.
     """
-    terms = content_terms(spark, tables)
-    bucket = F.pmod(F.hash("term"), F.lit(buckets)).cast("int")
-    return terms.groupBy("article_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("count"))
+    from pyspark.ml.feature import HashingTF
+    from pyspark.ml.functions import vector_to_array
+
+    one = terms.select("term").distinct().withColumn("_t", F.array("term"))
+    hashed = HashingTF(inputCol="_t", outputCol="_v", numFeatures=buckets).transform(one)
+    return hashed.select("term", (F.array_position(vector_to_array("_v"), 1.0) - 1).cast("int").alias("bucket"))
+
+
+def hashed_term_counts(spark: SparkSession, tables: str, buckets: int = 2000) -> DataFrame:
+    """Body term counts per article in hashed buckets (the hashing ``HashingTF`` uses)."""
+    counts = cut_lineage(term_counts(spark, tables))
+    with_bucket = counts.join(term_buckets(counts, buckets), "term")
+    return with_bucket.groupBy("article_id", "bucket").agg(F.sum("count").alias("count"))
 
 
 def hashed_tf_idf(spark: SparkSession, tables: str, buckets: int = 2000) -> DataFrame:

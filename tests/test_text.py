@@ -147,3 +147,33 @@ def test_vocabulary_indexes_by_frequency(spark, sf001):
         index[r.term] = r.term_index
     order = sorted(total, key=lambda t: (-total[t], t))
     assert [index[t] for t in order] == list(range(len(order)))
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    c1, c2, h, n = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF, len(data)
+    def rot(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    for i in range(0, n - n % 4, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = rot((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h = (rot(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[n - n % 4 :]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= rot((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def test_buckets_are_standard_murmur3(spark):
+    terms = ["a", "ab", "abc", "abcd", "数据", "数据库", "分析好", "hello", "2020"]
+    df = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {r.term: r.bucket for r in news.term_buckets(df, 2000).collect()}
+    assert got == {t: murmur3_32(t.encode("utf-8")) % 2000 for t in terms}
