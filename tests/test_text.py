@@ -150,7 +150,7 @@ def test_vocabulary_indexes_by_frequency(spark, sf001):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """Plain MurmurHash3 x86 32-bit written out in Python, as a signed integer."""
     c1, c2, h, n = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF, len(data)
     def rot(x, r):
         return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
