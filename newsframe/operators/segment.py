@@ -71,20 +71,10 @@ def segment_udf(spark, words: list[str]):
         fb = regex.compile(r"\p{Han}|[[\p{L}\p{Nd}]--\p{Han}]+|.", regex.V1 | regex.DOTALL)
         return texts.map(lambda t: [] if t is None else scan(t, lexicon, sizes, fb))
 
-    @pandas_udf("array<array<string>>")
-    def _segment_pieces(pieces: pd.Series) -> pd.Series:
-        import regex
-
-        lexicon, sizes = shared.value
-        fb = regex.compile(r"\p{Han}|[[\p{L}\p{Nd}]--\p{Han}]+|.", regex.V1 | regex.DOTALL)
-        return pieces.map(
-            lambda ps: None if ps is None else [[] if t is None else scan(t, lexicon, sizes, fb) for t in ps]
-        )
-
     # Declared non-deterministic only so that the optimizer never copies the scan into a
     # filter it infers (for example ``size(tokens) > 0`` before an explode) and pushes
     # below the repartition that spreads the text: the scan then runs once per row.
-    return _segment.asNondeterministic(), _segment_pieces.asNondeterministic()
+    return _segment.asNondeterministic()
 
 
 def remove_stopwords(tokens: Column, stop_words: list[str]) -> Column:
@@ -102,17 +92,12 @@ class Segmenter:
         self.stop_words = (
             collect_words(clean_words(stopwords), MAX_STOP_WORDS, "stop list") if stopwords is not None else []
         )
-        self._udf, self._pieces_udf = segment_udf(spark, self.words)
+        self._udf = segment_udf(spark, self.words)
 
     def tokens(self, c: Column) -> Column:
         """Tokens of text ``c``: whitespace deleted, lower-cased, scanned; null gives []."""
         cleaned = F.lower(strip_whitespace(c))
         return F.coalesce(self._udf(cleaned), F.array().cast("array<string>"))
 
-    def tokens_of_pieces(self, pieces: Column) -> Column:
-        """Tokens of each text of an array, in one call per row: ``array<array<string>>``."""
-        cleaned = F.transform(pieces, lambda t: F.lower(strip_whitespace(t)))
-        return self._pieces_udf(cleaned)
-
     def kept(self, tokens: Column) -> Column:
         return remove_stopwords(tokens, self.stop_words)

@@ -24,17 +24,19 @@ OVERLAP_IGNORED = ["，", "“", "”", "：", "、"]
 
 
 def split_sentences(spark: SparkSession, tables: str) -> DataFrame:
-    """Indexed sentences of every body with their tokens; pieces without tokens are dropped."""
+    """Indexed sentences of every body with their tokens; pieces without tokens are dropped.
+
+    The scan emits a token for every character it meets, so a piece has no tokens exactly
+    when nothing is left of it after whitespace deletion; those pieces are dropped in the
+    JVM before numbering, and each remaining sentence is segmented on its own row.
+    """
     seg = segmenter(spark, tables, with_stopwords=False)
     a = articles(spark, tables).where(F.col("content").isNotNull())
-    pieces = F.split(F.col("content"), SENTENCE_END)
-    t = a.select("article_id", pieces.alias("p")).withColumn("tk", seg.tokens_of_pieces(F.col("p")))
-    kept = F.filter(
-        F.arrays_zip(F.transform("p", lambda x: strip_whitespace(x)).alias("sentence"), F.col("tk").alias("tokens")),
-        lambda e: F.size(e["tokens"]) > 0,
-    )
-    return t.select("article_id", F.posexplode(kept).alias("sentence_index", "s")).select(
-        "article_id", F.col("sentence_index").cast("int"), "s.sentence", "s.tokens"
+    pieces = F.transform(F.split(F.col("content"), SENTENCE_END), lambda x: strip_whitespace(x))
+    kept = F.filter(pieces, lambda x: F.length(x) > 0)
+    s = a.select("article_id", F.posexplode(kept).alias("sentence_index", "sentence"))
+    return s.select(
+        "article_id", F.col("sentence_index").cast("int"), "sentence", seg.tokens(F.col("sentence")).alias("tokens")
     )
 
 
