@@ -17,7 +17,7 @@ from newsframe.functions.text import (
 from newsframe.operators.indexing import dense_index
 from newsframe.operators.layout import spread
 from newsframe.operators.segment import clean_words
-from newsframe.session import fresh_dir
+from newsframe.session import cut_lineage, fresh_dir
 from newsframe.sources.files import read_csv_multiline, write_csv, write_json_lines
 from newsframe.sources.tables import read_table
 
@@ -198,58 +198,87 @@ def exact_duplicate_articles(spark: SparkSession, tables: str) -> DataFrame:
     return groups.where(F.col("n") >= 2).select("canonical_id", "members", "n")
 
 
-def shingles(spark: SparkSession, tables: str, width: int = 5) -> DataFrame:
-    """``(article_id, shingle)``: the distinct ``width``-character substrings of each body key."""
-    k = spread(body_keys(spark, tables))
+def shingle_sets(keys: DataFrame, width: int = 5) -> DataFrame:
+    """``(id, shingle)``: the distinct ``width``-character substrings of each key."""
     n = F.length("key")
     # A zero-width lookahead at every position captures the next ``width`` characters in one
     # linear pass; positional substrings would rescan the UTF-8 text from its start each time.
     every = F.regexp_extract_all("key", F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
     subs = F.when(n < width, F.array("key")).otherwise(every)
-    return k.select("article_id", F.explode(F.array_distinct(subs)).alias("shingle"))
+    return keys.select("id", F.explode(F.array_distinct(subs)).alias("shingle"))
 
 
-def near_duplicate_articles(spark: SparkSession, tables: str, threshold: float = 0.8) -> DataFrame:
-    """All article pairs whose shingle sets have Jaccard similarity at least ``threshold``.
+def shingles(spark: SparkSession, tables: str, width: int = 5) -> DataFrame:
+    """``(article_id, shingle)`` for every article with a non-empty body key."""
+    k = spread(body_keys(spark, tables)).withColumnRenamed("article_id", "id")
+    return shingle_sets(k, width).withColumnRenamed("id", "article_id")
 
-    Exact, without comparing all pairs: shingles are ordered rarest first, and each set
-    contributes only its prefix of ``size - ceil(threshold * size) + 1`` shingles; two sets
-    that reach the threshold must share a prefix shingle. Candidates sharing one are then
-    verified by counting their common shingles with a join.
+
+def similar_pairs(sh: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, jaccard)`` with ``a < b`` for sets of ``(id, shingle)`` at or above ``threshold``.
+
+    Shingles are ordered rarest first and each set contributes only its prefix of
+    ``size - ceil(threshold * size) + 1`` shingles; two sets that reach the threshold must
+    share a prefix shingle. Candidates sharing one are verified by joining their shingles.
     """
     from pyspark.sql import Window
 
-    sh = shingles(spark, tables).cache()
     freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_df"))
-    sizes = sh.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = sh.join(freq, "shingle").join(sizes, "article_id")
-    order = Window.partitionBy("article_id").orderBy("_df", "shingle")
+    sizes = sh.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = sh.join(freq, "shingle").join(sizes, "id")
+    order = Window.partitionBy("id").orderBy("_df", "shingle")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
     prefix = ranked.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= prefix_len)
-    pa = prefix.select(F.col("article_id").alias("article_a"), "shingle", F.col("n").alias("na"))
-    pb = prefix.select(F.col("article_id").alias("article_b"), "shingle", F.col("n").alias("nb"))
+    pa = prefix.select(F.col("id").alias("a"), "shingle", F.col("n").alias("na"))
+    pb = prefix.select(F.col("id").alias("b"), "shingle", F.col("n").alias("nb"))
     cands = (
         pa.join(pb, "shingle")
         .where(
-            (F.col("article_a") < F.col("article_b"))
+            (F.col("a") < F.col("b"))
             & (F.col("nb") >= F.col("na") * F.lit(threshold) - F.lit(1e-9))
             & (F.col("na") >= F.col("nb") * F.lit(threshold) - F.lit(1e-9))
         )
-        .select("article_a", "article_b", "na", "nb")
+        .select("a", "b", "na", "nb")
         .distinct()
     )
-    a_sh = sh.select(F.col("article_id").alias("article_a"), "shingle")
-    b_sh = sh.select(F.col("article_id").alias("article_b"), "shingle")
+    a_sh = sh.select(F.col("id").alias("a"), "shingle")
+    b_sh = sh.select(F.col("id").alias("b"), "shingle")
     common = (
-        cands.join(a_sh, "article_a")
-        .join(b_sh, ["article_b", "shingle"])
-        .groupBy("article_a", "article_b", "na", "nb")
+        cands.join(a_sh, "a")
+        .join(b_sh, ["b", "shingle"])
+        .groupBy("a", "b", "na", "nb")
         .agg(F.count(F.lit(1)).alias("inter"))
     )
     jac = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
-    return common.select("article_a", "article_b", jac.alias("jaccard")).where(
-        F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12)
+    return common.select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
+
+
+def near_duplicate_articles(spark: SparkSession, tables: str, threshold: float = 0.8) -> DataFrame:
+    """All article pairs whose shingle sets have Jaccard similarity at least ``threshold``.
+
+    Exact, without comparing all pairs. Articles with identical keys are first collapsed to
+    one representative per key (grouped by a digest), so a large group of reposts does not
+    multiply the candidate work; pairs of representatives are found by prefix filtering,
+    then expanded to their members, and the members of each group pair up with Jaccard 1.
+    """
+    keyed = cut_lineage(
+        spread(body_keys(spark, tables)).select("article_id", "key", F.sha2(F.col("key"), 256).alias("digest"))
+    )
+    reps = keyed.groupBy("digest").agg(F.min("article_id").alias("rep"))
+    members = keyed.join(reps, "digest").select("digest", "rep", "article_id")
+    rep_keys = keyed.join(reps.select(F.col("rep").alias("article_id")), "article_id", "left_semi")
+    rep_pairs = similar_pairs(shingle_sets(rep_keys.select(F.col("article_id").alias("id"), "key")), threshold)
+    ma = members.select(F.col("rep").alias("a"), F.col("article_id").alias("x"))
+    mb = members.select(F.col("rep").alias("b"), F.col("article_id").alias("y"))
+    across = rep_pairs.join(ma, "a").join(mb, "b").select(
+        F.least("x", "y").alias("article_a"), F.greatest("x", "y").alias("article_b"), "jaccard"
+    )
+    wa = members.select("digest", F.col("article_id").alias("article_a"))
+    wb = members.select("digest", F.col("article_id").alias("article_b"))
+    within = wa.join(wb, "digest").where(F.col("article_a") < F.col("article_b")).select(
+        "article_a", "article_b", F.lit(1.0).alias("jaccard")
     )
+    return across.unionByName(within)
 
 
 def near_duplicate_articles_approx(
