@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from newsframe.functions.collections import array_to_columns, entries_to_map
 from newsframe.functions.dates import utc_date, utc_hour
 from newsframe.operators.indexing import dense_index, sessionize
 from newsframe.operators.rank import propagate
@@ -164,15 +165,12 @@ def daytime_impressions(spark: SparkSession, tables: str, before: int = 22) -> D
 def click_map(c: Column) -> Column:
     """Map article id to click label of an item array; an article's last item wins.
 
-    Keys are the distinct ids in ascending order, so the map iterates in key order; each
-    value is looked up at the key's first position in the reversed item list.
+    Keys are in ascending order, so the map iterates in key order.
     """
-    ids = F.transform(c, lambda e: e["article_id"])
-    rev_ids = F.reverse(ids)
-    rev_labels = F.reverse(F.transform(c, lambda e: F.when(e["clicked"], 1).otherwise(0)))
-    keys = F.array_sort(F.array_distinct(ids))
-    values = F.transform(keys, lambda k: F.element_at(rev_labels, F.array_position(rev_ids, k).cast("int")))
-    return F.map_from_arrays(keys, values)
+    entries = F.transform(
+        c, lambda e: F.struct(e["article_id"].alias("key"), F.when(e["clicked"], 1).otherwise(0).alias("value"))
+    )
+    return entries_to_map(entries)
 
 
 def impression_click_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,12 +231,9 @@ def history_columns(spark: SparkSession, tables: str) -> DataFrame:
     """First three history entries of each impression as columns, with the history size."""
     imps = distinct_impressions(spark, tables)
     ids = F.transform(split_spaces(F.col("history")), lambda p: p.try_cast("bigint"))
-    return imps.select("impression_id", ids.alias("ids")).select(
-        "impression_id",
-        F.get("ids", 0).alias("h0"),
-        F.get("ids", 1).alias("h1"),
-        F.get("ids", 2).alias("h2"),
-        F.when(F.col("ids").isNotNull(), F.size("ids")).cast("int").alias("n_history"),
+    spread_ids = array_to_columns(imps.select("impression_id", ids.alias("ids")), "ids", ["h0", "h1", "h2"])
+    return spread_ids.select(
+        "impression_id", "h0", "h1", "h2", F.when(F.col("ids").isNotNull(), F.size("ids")).cast("int").alias("n_history")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from newsframe.functions.collections import chunk_array, columns_to_map
 from newsframe.functions.text import trim_whitespace
 from newsframe.session import fresh_dir
 from newsframe.sources.tables import read_table
@@ -149,9 +150,7 @@ def reads_summary(spark: SparkSession, tables: str, article: int | None = None)
     ids = F.coalesce(F.transform("reads", lambda r: r["article_id"]), F.array().cast("array<bigint>"))
     probe = F.lit(article).cast("bigint") if article is not None else most_read_article(spark, tables)
     n = F.size(ids)
-    pairs = F.when(n == 0, F.array().cast("array<array<bigint>>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.floor((n - 1) / 2).cast("int")), lambda i: F.slice(ids, i * 2 + 1, 2))
-    )
+    pairs = chunk_array(ids, 2)
     return p.select(
         "device_id",
         "event_time",
@@ -166,9 +165,7 @@ def reads_summary(spark: SparkSession, tables: str, article: int | None = None)
 def client_field_map(spark: SparkSession, tables: str) -> DataFrame:
     """Chosen fields as a name-to-text map per line, and the experiment read back from it."""
     p = parsed(spark, tables)
-    m = F.create_map(
-        *[x for k in ("device_type", "ip", "cn", "ab_exp") for x in (F.lit(k), F.col(k).cast("string"))]
-    )
+    m = columns_to_map(["device_type", "ip", "cn", "ab_exp"])
     return p.select("device_id", "event_time", m.alias("fields")).withColumn(
         "exp", F.col("fields").getItem("ab_exp")
     )
