@@ -60,10 +60,7 @@ def finite(c: str) -> Column:
 
 def clean_training(df: DataFrame) -> DataFrame:
     """One copy of each line with no null or NaN in any of the seven columns."""
-    ok = F.lit(True)
-    for c in TRAIN_COLUMNS:
-        ok = ok & complete(c)
-    return df.where(ok).select(*TRAIN_COLUMNS).distinct()
+    return df.select(*TRAIN_COLUMNS).dropna(how="any").distinct()
 
 
 def clean_trend_training(spark: SparkSession, tables: str) -> DataFrame:

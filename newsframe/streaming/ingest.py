@@ -91,13 +91,27 @@ def stream_article_clicks_hourly(
     base = fresh_dir(spark, "stream_hourly_clicks") if out is None or checkpoint is None else None
     out = out or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    _run(hourly_clicks(table_stream(spark, tables, "impressions", LOG_SCHEMA, files_per_batch)), out, checkpoint)
+    q = _run(hourly_clicks(table_stream(spark, tables, "impressions", LOG_SCHEMA, files_per_batch)), out, checkpoint)
     written = spark.read.parquet(out)
-    whole = hourly_clicks(spark.read.schema(LOG_SCHEMA).parquet(f"{tables.rstrip('/')}/impressions.parquet"))
-    rest = whole.join(written.select("window_start", "article_id"), ["window_start", "article_id"], "left_anti")
+    tail = spark.read.schema(LOG_SCHEMA).parquet(f"{tables.rstrip('/')}/impressions.parquet")
+    mark = _last_watermark(q)
+    if mark is not None:
+        # Only windows ending after the watermark are still open; read just their rows.
+        tail = tail.where(F.col("imp_time") >= F.lit(mark).cast("timestamp") - F.expr("INTERVAL 1 HOUR"))
+    rest = hourly_clicks(tail).where(
+        F.lit(True) if mark is None else F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(mark).cast("timestamp")
+    )
+    rest = rest.join(written.select("window_start", "article_id"), ["window_start", "article_id"], "left_anti")
     return written.unionByName(rest)
 
 
+def _last_watermark(q) -> str | None:
+    """The event-time watermark after the query's last batch, or None before any batch."""
+    progress = q.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    return None if mark in (None, "1970-01-01T00:00:00.000Z") else mark
+
+
 def client_lines(stream: DataFrame) -> DataFrame:
     """Distinct lines of a client-log stream, split and parsed; the set of seen lines is state."""
     return keyed_lines(stream.dropDuplicates(["line"]))
