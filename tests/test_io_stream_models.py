@@ -154,3 +154,18 @@ def test_topic_model_laws_and_reload(spark, sf0001):
 def test_scoring_fails_without_a_model(spark, sf0001):
     with pytest.raises(FileNotFoundError):
         topics.topic_model_scoring(spark, sf0001, _tmp() + "/none")
+
+
+def test_hot_news_laws(spark, sf0001):
+    root = _tmp() + "/models"
+    topics.fit_topic_model(spark, sf0001, root)
+    scored = {r.article_id: r for r in topics.topic_model_scoring(spark, sf0001, root).collect()}
+    news_rows = {r.article_id: r.score for r in topics.hot_news(spark, sf0001, root, report_dir=_tmp() + "/report").collect()}
+    assert news_rows.keys() == scored.keys()
+    flat = [k for k, r in scored.items() if len(set(r.vector)) == 1]
+    assert all(news_rows[k] == pytest.approx(0.15) for k in flat)
+    others = [news_rows[k] for k in scored if k not in flat]
+    assert sum(others) == pytest.approx(len(others), rel=1e-6)
+    by_tokens = {}
+    for k, r in scored.items():
+        assert news_rows[k] == pytest.approx(by_tokens.setdefault(tuple(r.kept), news_rows[k]))

@@ -177,3 +177,53 @@ def test_buckets_are_standard_murmur3(spark):
     df = spark.createDataFrame([(t,) for t in terms], "term string")
     got = {r.term: r.bucket for r in news.term_buckets(df, 2000).collect()}
     assert got == {t: murmur3_32(t.encode("utf-8")) % 2000 for t in terms}
+
+
+def test_hot_words_by_day_matches_python(spark, sf001):
+    from collections import defaultdict
+
+    from newsframe.functions.dates import parse_pub_day
+
+    arts = spark.read.parquet(f"{sf001}/articles.parquet").select("article_id", parse_pub_day("pub_date").alias("d"))
+    day = {r.article_id: r.d for r in arts.collect()}
+    ok = {
+        r.article_id
+        for r in spark.read.parquet(f"{sf001}/articles.parquet").where(news.has_content()).select("article_id").collect()
+    }
+    h, c = defaultdict(Counter), defaultdict(Counter)
+    for r in news.segment_news(spark, sf001).collect():
+        if r.article_id in ok and day[r.article_id] is not None:
+            (h if r.field == "headline" else c)[day[r.article_id]].update(r.kept)
+    want = {}
+    for d in set(h) | set(c):
+        H, C = sum(h[d].values()), sum(c[d].values())
+        scores = {w: 200 * h[d][w] / H + 100 * c[d][w] / C for w in h[d] if c[d][w] > 0}
+        for rank, (w, s) in enumerate(sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:10], start=1):
+            want[(d, rank)] = (w, s)
+    got = {(r.pub_day, r.rank): (r.word, r.score) for r in news.hot_words_by_day(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1])
+
+
+def test_top_terms_per_tag_matches_python(spark, sf001):
+    from collections import defaultdict
+
+    tags = {}
+    for r in spark.read.parquet(f"{sf001}/articles.parquet").collect():
+        t = (r.tag or "").strip(" \t　")
+        if t:
+            tags[r.article_id] = t
+    weight = defaultdict(float)
+    for r in news.tf_idf_unhashed(spark, sf001).collect():
+        if r.article_id in tags:
+            weight[(tags[r.article_id], r.term)] += r.tf_idf
+    per_tag = defaultdict(list)
+    for (t, term), w in weight.items():
+        per_tag[t].append((term, w))
+    want = {}
+    for t, items in per_tag.items():
+        for rank, (term, w) in enumerate(sorted(items, key=lambda kv: (-kv[1], kv[0]))[:10], start=1):
+            want[(t, rank)] = term
+    got = {(r.tag, r.rank): r.term for r in news.top_terms_per_tag(spark, sf001).collect()}
+    assert got == want
