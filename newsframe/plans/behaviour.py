@@ -354,17 +354,20 @@ def trend_series_from_impressions(spark: SparkSession, tables: str, last_day: st
     series = days.groupBy("article_id", "_first").agg(
         F.map_from_entries(F.collect_list(F.struct("k", "clicks"))).alias("_by_day")
     ).where(F.date_add("_first", 9) <= F.lit(last_day).cast("date"))
-    def clicks_on(k):
-        return F.coalesce(F.try_element_at("_by_day", F.lit(k) if isinstance(k, int) else k), F.lit(0)).cast("double")
     rows = series.select("article_id", "_by_day", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("_h"))
     return rows.select(
         "article_id",
-        *[clicks_on(d).alias(f"day{d}") for d in range(1, 6)],
+        *[_clicks_on_day(F.lit(d)).alias(f"day{d}") for d in range(1, 6)],
         F.col("_h").cast("double").alias("daydiff"),
-        clicks_on(F.col("_h") + 5).alias("score"),
+        _clicks_on_day(F.col("_h") + 5).alias("score"),
     )
 
 
+def _clicks_on_day(k: Column) -> Column:
+    """Clicks on day ``k`` from the ``_by_day`` map; 0 for a day without clicks."""
+    return F.coalesce(F.try_element_at("_by_day", k), F.lit(0)).cast("double")
+
+
 def daily_click_batches(spark: SparkSession, tables: str) -> tuple[DataFrame, list]:
     """Clicked items per article and UTC day, stored by day, and the days in order."""
     counts = (

@@ -59,6 +59,8 @@ def profile_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def articles_as_text(spark: SparkSession, tables: str) -> DataFrame:
     """Every column as text, the body dropped; dropping an absent column is not an error."""
+    # Dropping by name ignores names the table lacks, so exports that list extra body
+    # columns (such as an HTML body) work on either layout.
     df = read_table(spark, tables, "articles").drop("content", "body_html")
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
