@@ -43,7 +43,10 @@ def topic_pipeline(stop_words: list[str], partitions: int, vector_size: int = VE
         stages=[
             StopWordsRemover(inputCol="tokens", outputCol="_no_stop", stopWords=stop_words, caseSensitive=True),
             SQLTransformer(
-                statement=f"SELECT *, filter(_no_stop, t -> t RLIKE '{WORD_CHAR}') AS kept FROM __THIS__"
+                # Backslashes are doubled: SQL string literals consume one level of escaping.
+                statement="SELECT *, filter(_no_stop, t -> t RLIKE '"
+                + WORD_CHAR.replace("\\", "\\\\")
+                + "') AS kept FROM __THIS__"
             ),
             Word2Vec(
                 inputCol="kept", outputCol="w2v", vectorSize=vector_size, minCount=0, seed=SEED,

@@ -169,3 +169,15 @@ def test_hot_news_laws(spark, sf0001):
     by_tokens = {}
     for k, r in scored.items():
         assert news_rows[k] == pytest.approx(by_tokens.setdefault(tuple(r.kept), news_rows[k]))
+
+
+def test_model_tokens_equal_segmentation(spark, sf0001):
+    from newsframe.plans import news
+
+    root = _tmp() + "/models"
+    topics.fit_topic_model(spark, sf0001, root)
+    seg = {r.article_id: (list(r.tokens), list(r.kept)) for r in news.segment_news(spark, sf0001).where("field = 'content'").collect()}
+    rows = topics.topic_model_scoring(spark, sf0001, root).collect()
+    assert rows
+    for r in rows:
+        assert (list(r.tokens), list(r.kept)) == seg[r.article_id]
