@@ -172,18 +172,21 @@ def client_field_map(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def client_log_json_paths(spark: SparkSession, tables: str) -> DataFrame:
-    """Single values by JSON path from each distinct line's payload text, without a schema."""
+    """Single values from each distinct line's payload text, without a schema.
+
+    The top-level field is read with ``json_tuple`` and nested ones by JSON path.
+    """
     df = read_table(spark, tables, "client_logs").select("line").distinct()
     key, payload = split_line(F.col("line"))
     df = df.select(key.alias("line_key"), payload.alias("p"))
     # A truncated payload may still yield the fields before the break; treat it as malformed.
     valid = F.json_object_keys("p").isNotNull()
-    return df.select(
+    top = df.select("line_key", "p", F.json_tuple("p", "device_type").alias("_device_type"))
+    return top.select(
         "line_key",
-        *[
-            F.when(valid, F.get_json_object("p", path)).alias(name)
-            for name, path in (("device_type", "$.device_type"), ("first_article", "$.reads[0].article_id"), ("ab_exp", "$.ab.exp"))
-        ],
+        F.when(valid, F.col("_device_type")).alias("device_type"),
+        F.when(valid, F.get_json_object("p", "$.reads[0].article_id")).alias("first_article"),
+        F.when(valid, F.get_json_object("p", "$.ab.exp")).alias("ab_exp"),
     )
 
 
