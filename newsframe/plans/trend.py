@@ -37,7 +37,7 @@ def typed_number(c) -> Column:
 def conform_scoring(df: DataFrame) -> DataFrame:
     """Text scoring rows to ``id bigint`` and six doubles; rows with no measure at all drop out."""
     typed = df.select(typed_id(F.col("id")).alias("id"), *[typed_number(F.col(c)).alias(c) for c in FEATURES])
-    return typed.where(F.greatest(*[F.col(c).isNotNull() for c in FEATURES]))
+    return typed.dropna(how="all", subset=FEATURES)
 
 
 def trend_scoring_typed(spark: SparkSession, tables: str) -> DataFrame:
