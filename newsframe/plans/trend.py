@@ -133,8 +133,8 @@ def trend_scoring_long(spark: SparkSession, tables: str) -> DataFrame:
 
 def number_text(c: Column) -> Column:
     """Shortest decimal text with at least one digit after the point; 'null' for null."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    text = F.when(whole, F.concat(c.cast("bigint").cast("string"), F.lit(".0"))).otherwise(c.cast("string"))
+    whole = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))) & (c % F.lit(1.0) == F.lit(0.0))
+    text = F.when(whole, F.format_string("%.1f", c)).otherwise(c.cast("string"))
     return F.coalesce(text, F.lit("null"))
 
 
