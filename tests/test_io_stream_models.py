@@ -181,3 +181,9 @@ def test_model_tokens_equal_segmentation(spark, sf0001):
     assert rows
     for r in rows:
         assert (list(r.tokens), list(r.kept)) == seg[r.article_id]
+
+
+def test_series_number_text(spark):
+    df = spark.createDataFrame([(20.0,), (3.5,), (1e20,), (0.0,), (-2.0,), (None,)], "x double")
+    got = [r[0] for r in df.select(trend.number_text(F.col("x"))).collect()]
+    assert got == ["20.0", "3.5", "100000000000000000000.0", "0.0", "-2.0", "null"]
