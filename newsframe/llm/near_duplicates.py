@@ -54,7 +54,7 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``text_id`` (a 64-bit hash of the word sequence; null if there is no word) and ``signature`` of every row."""
+    """``key``, ``text_hash``, ``text_id`` (a 64-bit hash of the word sequence; null if there is no word) and ``signature`` of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
@@ -70,9 +70,10 @@ def _signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
             at[full] = np.arange(len(full))
             take = pa.array(at, mask=at < 0)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * _SIGNATURE), pa.array(signature.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(ids).take(take), lists.take(take)], [key, "text_id", "signature"])
+            yield batch.drop_columns([text]).append_column("text_id", pa.array(ids).take(take)).append_column("signature", lists.take(take))
 
-    return docs.select(key, text).mapInArrow(sign, with_fields(docs.select(key), "text_id bigint, signature array<int>"))
+    rows = docs.select(key, F.xxhash64(text).alias("text_hash"), text)
+    return rows.mapInArrow(sign, with_fields(rows.drop(text), "text_id bigint, signature array<int>"))
 
 
 def text_ids(words: Words) -> np.ndarray:
@@ -207,12 +208,14 @@ def _with_shingles(docs: DataFrame, text: str) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similar_from: float = SIMILAR_FROM, recall: float = RECALL) -> DataFrame:
-    """``key``, ``class_id`` and ``n_links`` for every row of ``docs``.
+    """``key``, ``class_id``, ``n_links``, ``text_hash`` and ``class_text`` for every row of ``docs``.
 
     A class is a connected component of links; its id is the smallest key in it. ``n_links``
     counts the other rows whose text is similar, copies included. Texts without a word,
     null ones included, are a class of their own and have no link; a null key takes part and
-    is never a class id unless all keys of the class are null.
+    is never a class id unless all keys of the class are null. Where keys repeat, ``class_text``
+    (the smallest text id of the class, null without a word) tells classes apart, and ``text_hash``
+    (``xxhash64`` of the text) rows.
     """
     runs = min(_SIGNATURE, math.ceil(math.log(1 - recall) / math.log(1 - similar_from**2)))
     rows = cut_lineage(_signatures(docs, key, text))
@@ -226,8 +229,22 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     named = texts.drop("signature").join(links, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
     named = named.withColumn("component", F.coalesce("component", "text_id"))
     ids = named.groupBy("component").agg(F.min("rep").alias("class_id"))
-    named = named.join(ids, "component").select("text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return rows.select(key, "text_id").join(named, "text_id", "left").select(key, F.when(F.col("text_id").isNull(), F.col(key)).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    named = named.join(ids, "component").select("text_id", "class_id", links.alias("n_links"), F.col("component").alias("class_text"))
+    class_id = F.when(F.col("text_id").isNull(), F.col(key)).otherwise(F.col("class_id")).alias("class_id")
+    return rows.join(named, "text_id", "left").select(key, class_id, F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash", "class_text")
+
+
+def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate class, that with the smallest key; texts without a word all stay."""
+    classes = near_duplicate_classes(docs, key, text)
+    row = F.struct(F.col(key).isNull(), F.col(key).alias("_key"), F.col("text_hash").alias("_hash"))
+    kept = classes.where("class_text IS NOT NULL").groupBy("class_text").agg(F.min(row).alias("row")).select("row._key", "row._hash").distinct()
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash"))
+    wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    first = hashed.where(~wordless).join(kept, same, "left_semi").dropDuplicates([key, "_text_hash"])
+    return first.union(hashed.where(wordless)).drop("_text_hash")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
