@@ -55,13 +55,14 @@ def _send(hashes: np.ndarray, doc: np.ndarray, spot: np.ndarray, n_buckets: int,
     yield deal(bucket[first], {"hash": own, "doc": doc[first], "spot": spot[first]}, _REPEATED)
     known = again | np.append(again[1:], False) if short else again
     if known.any():
-        spread = (mix(doc[known].view(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
-        yield deal(spread, {"hash": np.zeros(known.sum(), own.dtype), "doc": doc[known], "spot": spot[known]}, _KNOWN)
+        yield deal(_doc_bucket(doc[known], n_buckets), {"hash": np.zeros(known.sum(), own.dtype), "doc": doc[known], "spot": spot[known]}, _KNOWN)
 
 
-def _repeats(sent: DataFrame, but_first: bool) -> DataFrame:
-    """``doc`` and its ``spots`` whose hash occurs more than once; ``but_first``: without the first of each."""
-    spot = sent.schema["spot"].dataType.simpleString()
+def _repeats(sent: DataFrame, n_buckets: int, but_first: bool, gap: int) -> DataFrame:
+    """Runs of places whose hash occurs more than once: ``doc``, ``since`` and ``upto`` (lists, inclusive).
+
+    ``but_first`` leaves out the first place of each hash. Places up to ``gap`` apart are one run.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in buckets(batches, ["hash", "doc", "spot"]):
@@ -78,14 +79,28 @@ def _repeats(sent: DataFrame, but_first: bool) -> DataFrame:
             if _KNOWN in values:
                 docs.append(values[_KNOWN][1])
                 spots.append(values[_KNOWN][2])
-            doc, at = np.concatenate(docs), np.concatenate(spots)
+            doc, at = np.concatenate(docs), np.concatenate(spots).astype(np.int64)
             if len(doc):
-                found, inverse = np.unique(doc, return_inverse=True)
-                lists = deal(inverse, {"spots": at})
-                yield pa.RecordBatch.from_arrays([pa.array(found), lists.column("spots")], ["doc", "spots"])
+                order = np.lexsort((at, doc))
+                yield deal(_doc_bucket(doc[order], n_buckets), {"doc": doc[order], "spot": at[order]})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in buckets(batches, ["doc", "spot"]):
+            doc, at = values[0]
+            order = np.lexsort((at, doc))
+            doc, at = doc[order], at[order]
+            starts = np.append(True, (doc[1:] != doc[:-1]) | (at[1:] - at[:-1] > gap))
+            doc, since, upto = doc[starts], at[starts], at[np.append(starts[1:], True)]
+            found, inverse = np.unique(doc, return_inverse=True)
+            lists = deal(inverse, {"since": since, "upto": upto})
+            yield pa.RecordBatch.from_arrays([pa.array(found), lists.column("since"), lists.column("upto")], ["doc", "since", "upto"])
+
+    found = by_bucket(sent).mapInArrow(find, "bucket bigint, kind bigint, doc array<bigint>, spot array<bigint>")
+    return by_bucket(found).mapInArrow(join, "doc bigint, since array<bigint>, upto array<bigint>")
+
 
-    found = by_bucket(sent).mapInArrow(find, f"doc bigint, spots {spot}")
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("spots")).alias("spots"))
+def _doc_bucket(doc: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (mix(doc.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
 
 
 def _kept(words: Words, removed: np.ndarray, text: int) -> bytes:
@@ -132,11 +147,11 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             if not len(at):
                 continue
             near = np.zeros(len(words.start) + 1, np.int64)
-            owner, spots = _flat(batch.column("spots"))
-            inside = spots < words.counts[owner]
-            spots = words.first[owner[inside]] + spots[inside]
-            np.add.at(near, np.maximum(spots - period + 1, 0), 1)
-            np.add.at(near, spots + 1, -1)
+            owner, since, upto = _runs(batch)
+            # Runs may come from another text with the same key.
+            last = words.counts[owner]
+            np.add.at(near, words.first[owner] + np.clip(since - period + 1, 0, last), 1)
+            np.add.at(near, words.first[owner] + np.minimum(upto + 1, last), -1)
             chosen = np.cumsum(near)[at] > 0
             if chosen.any():
                 of = words.text_of[at[chosen]]
@@ -146,29 +161,30 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = split_words(batch.column("text"))
-            owner, spots = _flat(batch.column("spots"))
-            own = spots >> 32 == (text_ids(words) >> np.uint64(33)).astype(np.int64)[owner]
-            start = words.first[owner[own]] + (spots[own] & 0xFFFFFFFF)
+            owner, since, upto = _runs(batch)
+            own = since >> 32 == (text_ids(words) >> np.uint64(33)).astype(np.int64)[owner]
+            begin = words.first[owner[own]]
             depth = np.zeros(len(words.start) + 1, np.int64)
-            np.add.at(depth, start, 1)
-            np.add.at(depth, start + size, -1)
+            np.add.at(depth, begin + (since[own] & 0xFFFFFFFF), 1)
+            np.add.at(depth, begin + (upto[own] & 0xFFFFFFFF) + size, -1)
             removed = np.cumsum(depth)[:-1] > 0
             gone = np.append(0, np.cumsum(removed))
             kept = pa.array([_kept(words, removed, d) for d in range(batch.num_rows)], pa.binary()).cast(pa.string())
             lost = gone[words.first[1:]] - gone[words.first[:-1]]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(words.counts), pa.array(lost), kept], [key, "n_words", "n_removed", "kept_text"])
 
-    shared = _repeats(laid.mapInArrow(anchors, "bucket bigint, kind bigint, hash array<int>, doc array<bigint>, spot array<int>"), False)
+    shared = _repeats(laid.mapInArrow(anchors, "bucket bigint, kind bigint, hash array<int>, doc array<bigint>, spot array<int>"), n, False, period)
     candidates = laid.join(shared, "doc")
-    earlier = _repeats(candidates.mapInArrow(windows, "bucket bigint, kind bigint, hash array<bigint>, doc array<bigint>, spot array<bigint>"), True)
+    earlier = _repeats(candidates.mapInArrow(windows, "bucket bigint, kind bigint, hash array<bigint>, doc array<bigint>, spot array<bigint>"), n, True, size)
     kind = docs.schema[key].dataType.simpleString()
     return laid.join(earlier, "doc", "left").mapInArrow(cut, f"`{key}` {kind}, n_words bigint, n_removed bigint, kept_text string")
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and value of every list item."""
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, first and last place of every run."""
+    sizes = batch.column("since").value_lengths().fill_null(0).to_numpy()
+    since, upto = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("since", "upto"))
+    return np.repeat(np.arange(batch.num_rows), sizes), since, upto
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
