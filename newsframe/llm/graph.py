@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating large and small stars shorten all paths at once, so rounds grow with the
     logarithm of the longest path; links stay in the cluster and lineage is cut each round.
     """
-    links = links.toDF("a", "b").where("a != b").distinct()
+    # Written down first: a round reads its links several times.
+    links = cut_lineage(links.toDF("a", "b").where("a != b").distinct())
     state = None
     while True:
         links = cut_lineage(_star(_star(links, True), False))

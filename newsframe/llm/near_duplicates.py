@@ -90,9 +90,9 @@ def _leaves(texts: DataFrame, runs: int) -> DataFrame:
     nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id")
     leaves = []
     for level in range(LEVELS + 1):
-        nodes = cut_lineage(nodes)
+        # Most nodes have one member and end here.
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("pivot")).where("n > 1")
-        sized = nodes.join(sizes, "node")
+        sized = cut_lineage(nodes.join(sizes, "node"))
         small = sized.where(F.col("n") <= LEAF) if level < LEVELS else sized
         # A large node that no longer splits is dealt into parts; its smallest member joins each, to tie them together.
         parts = F.ceil(F.col("n") / (4 * LEAF))
