@@ -31,8 +31,10 @@ SIMILAR_FROM = 0.8
 RECALL = 0.9999
 #: Members of a node that are compared with each other; larger nodes split.
 LEAF = 64
-#: Times a node splits at most. What is still larger holds near copies, and is compared in blocks.
+#: Times a node splits at most; what is still larger is compared in parts.
 LEVELS = 5
+#: A node that keeps this share of the one above does not split: it holds near copies.
+UNSPLIT = 0.6
 #: Members of one block in the exact comparison.
 BLOCK = 256
 _SIGNATURE = 64
@@ -87,24 +89,25 @@ def text_ids(words: Words) -> np.ndarray:
 def _leaves(texts: DataFrame, runs: int) -> DataFrame:
     """``node``, ``part`` and ``text_id`` of the members that are compared with each other."""
     nodes = texts.select("text_id", F.posexplode(F.slice("signature", 1, runs)).alias("run", "value"))
-    nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id")
+    nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id", F.lit(math.inf).alias("above"))
     leaves = []
     for level in range(LEVELS + 1):
         # Most nodes have one member and end here.
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("pivot")).where("n > 1")
         sized = cut_lineage(nodes.join(sizes, "node"))
-        small = sized.where(F.col("n") <= LEAF) if level < LEVELS else sized
+        splits = (F.col("n") > LEAF) & (F.col("n") < UNSPLIT * F.col("above"))
+        small = sized.where(~splits) if level < LEVELS else sized
         # A large node that no longer splits is dealt into parts; its smallest member joins each, to tie them together.
         parts = F.ceil(F.col("n") / (4 * LEAF))
         part = F.when(F.col("text_id") == F.col("pivot"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("text_id"), parts)))
         leaves.append(small.select("node", F.explode(part).alias("part"), "text_id"))
-        large = sized.where(F.col("n") > LEAF).select("node", "text_id")
+        large = sized.where(splits).select("node", "text_id", F.col("n").cast("double").alias("above"))
         if level == LEVELS or large.isEmpty():
             break
         position = lambda k: F.pmod(F.xxhash64("node", F.lit(k)), F.lit(_SIGNATURE)).cast("int")
         step = lambda k: F.xxhash64("node", F.lit(k), F.get("signature", position(k)))
         chosen = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == 0, F.array(step(1), step(2))).otherwise(F.array(step(1)))
-        nodes = large.join(texts.select("text_id", "signature"), "text_id").select(F.explode(chosen).alias("node"), "text_id")
+        nodes = large.join(texts.select("text_id", "signature"), "text_id").select(F.explode(chosen).alias("node"), "text_id", "above")
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)
