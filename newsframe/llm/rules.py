@@ -49,7 +49,7 @@ def _repeated_words(words: Column) -> Column:
 
     def count(w: Column) -> Column:
         n = F.size(w).cast("bigint")
-        digest = lambda i: F.shiftright(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), 2)
+        digest = lambda i: F.shiftrightunsigned(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), 2)
         kind = lambda x: F.call_function("div", x, n)
         keys = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: kind(digest(i)) * n + i)
         same = lambda a, b: (b - a < n) & (kind(a) == kind(b))
