@@ -19,7 +19,7 @@ SQL_WHITESPACE_CLASS = (
 # A letter or a decimal digit; tokens without one are punctuation and are not kept.
 WORD_CHAR = r"[\p{L}\p{Nd}]"
 # Spaced-text word: a maximal run of letters (with their combining marks) and digits.
-WORD_RUN = r"[\p{L}\p{M}\p{Nd}]+"
+WORD_RUN = r"(?:\p{L}\p{M}*|\p{Nd})+"
 
 
 def _col(c) -> Column:
@@ -41,10 +41,6 @@ def is_blank(c) -> Column:
     return F.length(strip_whitespace(c)) == 0
 
 
-def has_word_char(c) -> Column:
-    return _col(c).rlike(WORD_CHAR)
-
-
 def word_tokens(c) -> Column:
     """Lower-cased runs of letters and digits, in order with repeats; null text gives []."""
     toks = F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_RUN), 0)

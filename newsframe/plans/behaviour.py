@@ -46,9 +46,9 @@ def read_log(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(tables, "impressions"))
 
 
-def distinct_impressions(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per ``impression_id``; replays are identical, so any copy will do."""
-    return read_log(spark, tables).dropDuplicates(["impression_id"])
+def distinct_impressions(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """One row per ``impression_id`` with the ``columns`` named; replays are identical, so equal rows are one."""
+    return read_log(spark, tables).select("impression_id", *columns).distinct()
 
 
 def split_spaces(c: Column) -> Column:
@@ -87,7 +87,7 @@ def parse_items(df: DataFrame) -> DataFrame:
 
 def items(spark: SparkSession, tables: str) -> DataFrame:
     """Parsed items of the de-duplicated log, lazily (no table is written)."""
-    return parse_items(distinct_impressions(spark, tables))
+    return parse_items(distinct_impressions(spark, tables, "user_id", "imp_time", "impressions"))
 
 
 def parse_impressions(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -138,9 +138,10 @@ def top_clicked_articles(spark: SparkSession, tables: str, k: int = 100) -> Data
     top = clicks.orderBy(F.desc("clicks"), F.asc("article_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("clicks"), F.asc("article_id"))))
     heads = spark.read.parquet(table_path(tables, "articles")).select("article_id", "headline")
-    # The ranked side has at most k rows, so it is the one broadcast.
+    # Both joins broadcast k rows at most; an outer join could only broadcast the headlines.
+    named = heads.join(F.broadcast(ranked.select("article_id")), "article_id")
     return (
-        heads.join(F.broadcast(ranked), "article_id", "right")
+        ranked.join(F.broadcast(named), "article_id", "left")
         .select(F.col("rank").cast("int"), "article_id", "clicks", "headline")
     )
 
@@ -151,14 +152,14 @@ def user_impression_sequence(spark: SparkSession, tables: str) -> DataFrame:
     Numbering is range-partitioned, so the crawler that holds a tenth of all lines is
     split over many tasks instead of landing in one.
     """
-    imps = distinct_impressions(spark, tables).select("user_id", "impression_id", "imp_time")
+    imps = distinct_impressions(spark, tables, "user_id", "imp_time")
     seq = dense_index(imps, [F.col("imp_time").asc(), F.col("impression_id").asc()], by=["user_id"], name="seq", start=1)
     return seq.select("user_id", "impression_id", "imp_time", F.col("seq").cast("int"))
 
 
 def daytime_impressions(spark: SparkSession, tables: str, before: int = 22) -> DataFrame:
     """Impressions shown before the hour ``before`` (UTC), with their hour."""
-    imps = distinct_impressions(spark, tables).select("impression_id", "user_id", utc_hour("imp_time").alias("hour"))
+    imps = distinct_impressions(spark, tables, "user_id", "imp_time").select("impression_id", "user_id", utc_hour("imp_time").alias("hour"))
     return imps.where(F.col("hour") < before)
 
 
@@ -175,7 +176,7 @@ def click_map(c: Column) -> Column:
 
 def impression_click_map(spark: SparkSession, tables: str) -> DataFrame:
     """Each impression's map of shown articles to click labels."""
-    df = with_items(distinct_impressions(spark, tables)).withColumn("labels", click_map(F.col("items")))
+    df = with_items(distinct_impressions(spark, tables, "user_id", "imp_time", "impressions")).withColumn("labels", click_map(F.col("items")))
     return df.select(
         "impression_id",
         "labels",
@@ -229,7 +230,7 @@ def user_daily_article_set(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_columns(spark: SparkSession, tables: str) -> DataFrame:
     """First three history entries of each impression as columns, with the history size."""
-    imps = distinct_impressions(spark, tables)
+    imps = distinct_impressions(spark, tables, "history")
     ids = F.transform(split_spaces(F.col("history")), lambda p: p.try_cast("bigint"))
     spread_ids = array_to_columns(imps.select("impression_id", ids.alias("ids")), "ids", ["h0", "h1", "h2"])
     return spread_ids.select(
@@ -244,7 +245,7 @@ def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> Da
     holds a tenth of the log is split over many tasks; the final grouping is by
     (reader, session number), which spreads a busy reader's sessions over the cluster.
     """
-    imps = with_items(distinct_impressions(spark, tables)).select(
+    imps = with_items(distinct_impressions(spark, tables, "user_id", "imp_time", "impressions")).select(
         "user_id", "impression_id", "imp_time", F.size(F.filter("items", lambda e: e["clicked"])).alias("_clicks")
     )
     s = sessionize(imps, "user_id", "imp_time", "impression_id", gap_minutes * 60 * 1_000_000)
@@ -265,7 +266,7 @@ def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> Da
 
 def transition_edges(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Nodes (every id in some history) and weighted edges between consecutive history ids."""
-    imps = distinct_impressions(spark, tables)
+    imps = distinct_impressions(spark, tables, "history")
     ids = F.transform(split_spaces(F.col("history")), lambda p: p.try_cast("bigint"))
     h = imps.select(ids.alias("ids")).where(F.size("ids") > 0)
     nodes = h.select(F.explode("ids").alias("article_id")).where(F.col("article_id").isNotNull()).distinct()
@@ -308,7 +309,7 @@ def article_partition_profile(spark: SparkSession, tables: str, n: int = 16) ->
 
 def range_partition_users(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
     """Impressions range-partitioned by reader into ``n`` partitions; one row per range."""
-    laid = distinct_impressions(spark, tables).select("user_id").repartitionByRange(n, "user_id")
+    laid = distinct_impressions(spark, tables, "user_id").select("user_id").repartitionByRange(n, "user_id")
     return laid.groupBy(F.spark_partition_id().alias("partition")).agg(
         F.min("user_id").alias("min_user"), F.max("user_id").alias("max_user"), F.count(F.lit(1)).alias("rows")
     )

@@ -163,7 +163,7 @@ def news_csv_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = N
     out = out_dir or fresh_dir(spark, "articles_csv")
     write_csv(read_table(spark, tables, "articles").select(*ARTICLE_SCHEMA.fieldNames()), out)
     text_schema = StructType([StructField(f.name, StringType()) for f in ARTICLE_SCHEMA.fields])
-    back = read_csv_multiline(spark, out, text_schema)
+    back = read_csv_multiline(spark, out, text_schema, exact=True)
     return back.withColumn("article_id", F.col("article_id").try_cast("bigint"))
 
 

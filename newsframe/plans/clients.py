@@ -80,15 +80,38 @@ def split_line(line: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), trim_whitespace(F.get(parts, 1))
 
 
+def json_object(payload: str) -> Column:
+    """The payload as a variant if it is exactly one valid JSON object, else null.
+
+    Inside brackets, text behind the object or a second object no longer parses as one item.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    items = F.try_variant_get(whole, "$", "array<variant>")
+    single = (F.size(items) == 1) & F.try_variant_get(whole, "$[0]", "map<string,variant>").isNotNull()
+    return F.when(single, F.get(items, 0))
+
+
+def typed(value: Column, kind: StructType) -> Column:
+    """A JSON object's fields with the types of ``kind``; a field of another type is null and spoils no other."""
+    fields = []
+    for f in kind.fields:
+        path = f"$.{f.name}"
+        if isinstance(f.dataType, StructType):
+            field = typed(F.try_variant_get(value, path, "variant"), f.dataType)
+        elif isinstance(f.dataType, ArrayType):
+            field = F.transform(F.try_variant_get(value, path, "array<variant>"), lambda x: typed(x, f.dataType.elementType))
+        else:
+            field = F.try_variant_get(value, path, f.dataType.simpleString())
+        fields.append(field.alias(f.name))
+    return F.struct(*fields)
+
+
 def keyed_lines(df: DataFrame) -> DataFrame:
     """``(line, line_key, payload, j, valid)`` for each distinct line."""
     key, payload = split_line(F.col("line"))
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    schema = StructType(PAYLOAD_SCHEMA.fields + [StructField("_corrupt", StringType())])
     out = df.select("line").distinct().select("line", key.alias("line_key"), payload.alias("payload"))
-    out = out.withColumn("j", F.from_json("payload", schema, opts))
-    valid = F.json_object_keys("payload").isNotNull() & F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    out = out.withColumn("_v", json_object("payload"))
+    return out.withColumn("j", typed(F.col("_v"), PAYLOAD_SCHEMA)).withColumn("valid", F.col("_v").isNotNull()).drop("_v")
 
 
 def parsed_columns(j: str = "j") -> list[Column]:
@@ -179,8 +202,8 @@ def client_log_json_paths(spark: SparkSession, tables: str) -> DataFrame:
     df = read_table(spark, tables, "client_logs").select("line").distinct()
     key, payload = split_line(F.col("line"))
     df = df.select(key.alias("line_key"), payload.alias("p"))
-    # A truncated payload may still yield the fields before the break; treat it as malformed.
-    valid = F.json_object_keys("p").isNotNull()
+    # A malformed payload may still yield some fields.
+    valid = json_object("p").isNotNull()
     top = df.select("line_key", "p", F.json_tuple("p", "device_type").alias("_device_type"))
     return top.select(
         "line_key",
@@ -318,4 +341,3 @@ SELECT line_key,
 FROM v
 """
 
-ENVELOPE_FIELDS_SQL = LINES_SQL_CTE + "SELECT device_id, device_type FROM p"

@@ -9,6 +9,9 @@ folder under the model root; scoring loads the newest version and never refits.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from newsframe.functions.text import WORD_CHAR
 from newsframe.operators.spearman import graph_step_scores
 from newsframe.plans.news import articles, has_content, segmenter
 from newsframe.session import cut_lineage, fresh_dir, run_id, work_dir
-from newsframe.sources.files import append_json_report
+from newsframe.sources.files import write_json_lines
 
 VECTOR_SIZE = 100
 CLUSTERS = 3
@@ -63,17 +66,24 @@ def fit_topic_model(spark: SparkSession, tables: str, root: str | None = None):
     train = cut_lineage(train)
     parts = max(1, spark.sparkContext.defaultParallelism)
     model = topic_pipeline(seg.stop_words, parts).fit(train)
-    path = f"{model_root(spark, root)}/{run_id()}"
+    path = f"{tables_root(spark, tables, root)}/{run_id()}"
     model.write().overwrite().save(path)
     return model, path, train
 
 
-def latest_model_path(spark: SparkSession, root: str | None = None) -> str:
-    """Newest saved version under the model root; an error when there is none."""
-    r = model_root(spark, root)
+def tables_root(spark: SparkSession, tables: str, root: str | None = None) -> str:
+    """Where models fitted on the tables of one folder are saved, apart from those of others."""
+    return f"{model_root(spark, root)}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def latest_model_path(spark: SparkSession, tables: str, root: str | None = None) -> str:
+    """Newest version fitted on ``tables``; an error when there is none."""
+    r = tables_root(spark, tables, root)
     try:
         files = spark.read.text(f"{r}/*/metadata").select(F.input_file_name().alias("f")).distinct().collect()
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no saved topic model under {r}") from exc
     versions = sorted({row.f.split("/metadata")[0] for row in files})
     if not versions:
@@ -81,10 +91,10 @@ def latest_model_path(spark: SparkSession, root: str | None = None) -> str:
     return versions[-1]
 
 
-def load_topic_model(spark: SparkSession, root: str | None = None):
+def load_topic_model(spark: SparkSession, tables: str, root: str | None = None):
     from pyspark.ml import PipelineModel
 
-    return PipelineModel.load(latest_model_path(spark, root))
+    return PipelineModel.load(latest_model_path(spark, tables, root))
 
 
 def _scored(model, df: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def topic_model_training(spark: SparkSession, tables: str, root: str | None = No
 
 def topic_model_scoring(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Score articles with the saved model: tokens, kept tokens, vector and cluster."""
-    model = load_topic_model(spark, root)
+    model = load_topic_model(spark, tables, root)
     df, _ = training_articles(spark, tables)
     return _scored(model, df).select("article_id", "tokens", "kept", "vector", "cluster")
 
@@ -122,23 +132,22 @@ def embed_documents(spark: SparkSession, tables: str, vector_size: int = VECTOR_
 
 
 def hot_news(
-    spark: SparkSession, tables: str, root: str | None = None, report_dir: str | None = None, report_k: int = 100
+    spark: SparkSession, tables: str, root: str | None = None, report_dir: str | None = None
 ) -> DataFrame:
     """Articles ranked by one propagation step over Spearman correlations of their vectors.
 
-    Vectors come from the newest saved topic model (a model is fitted and saved first when
-    none exists). The ``report_k`` highest-scoring articles are appended to the report
-    folder as one JSON-array line; the full ranking is the returned table.
+    Vectors come from the newest topic model saved for these tables (a model is fitted and
+    saved first when none exists). Every article is written to the report: each run adds a
+    folder of JSON lines below ``report_dir``, written by all tasks at once.
     """
     try:
-        model = load_topic_model(spark, root)
+        model = load_topic_model(spark, tables, root)
     except FileNotFoundError:
         fit_topic_model(spark, tables, root)
-        model = load_topic_model(spark, root)
+        model = load_topic_model(spark, tables, root)
     df, _ = training_articles(spark, tables)
     vecs = cut_lineage(_scored(model, df).select("article_id", "headline", "vector"))
     scores = graph_step_scores(vecs, "article_id", "vector")
     result = cut_lineage(vecs.select("article_id", "headline").join(scores, "article_id"))
-    top = result.orderBy(F.desc("score"), "article_id").limit(report_k)
-    append_json_report(top, report_dir or fresh_dir(spark, "hot_news_report"), [-F.col("score"), F.col("article_id")])
+    write_json_lines(result, f"{report_dir}/{run_id()}" if report_dir else fresh_dir(spark, "hot_news_report"))
     return result

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from newsframe.functions.text import trim_whitespace
+from newsframe.session import cut_lineage
 from newsframe.sources.files import read_delimited, write_json_by_key
 from newsframe.sources.tables import read_table
 
@@ -134,7 +135,11 @@ def trend_scoring_long(spark: SparkSession, tables: str) -> DataFrame:
 def number_text(c: Column) -> Column:
     """Shortest decimal text with at least one digit after the point; 'null' for null."""
     whole = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))) & (c % F.lit(1.0) == F.lit(0.0))
-    text = F.when(whole, F.format_string("%.1f", c)).otherwise(c.cast("string"))
+    short = c.cast("string")
+    # Doubles outside 0.001 to 10 million come with an exponent; a decimal writes it out.
+    digits = F.when(F.abs(c) < 1, short.try_cast("decimal(38,37)").cast("string")).otherwise(short.try_cast("decimal(38,18)").cast("string"))
+    plain = F.when(short.contains("E") & (F.abs(c) > 1e-20), F.regexp_replace(digits, "0+$", "")).otherwise(short)
+    text = F.when(whole, F.format_string("%.1f", c)).otherwise(plain)
     return F.coalesce(text, F.lit("null"))
 
 
@@ -156,8 +161,8 @@ def forecast_report(
     """Fit, predict every scorable row and report observed and predicted series per headline.
 
     Predictions are grouped by article and observed series, ordered by horizon; the
-    report joins headlines and, when ``report_dir`` is given, is written as one JSON
-    output per article id.
+    report joins headlines and, when ``report_dir`` is given, is written as JSON lines, one
+    for each series of an article.
     """
     coef, icpt = fit_coefficients(train)
     rows = scorable(conform_scoring(scoring_text)).withColumn("prediction", prediction(coef, icpt))
@@ -171,6 +176,7 @@ def forecast_report(
         "article_id", "headline", "real_scores", "predicted_scores"
     )
     if report_dir is not None:
+        report = cut_lineage(report)
         write_json_by_key(report, "article_id", report_dir)
     return report
 

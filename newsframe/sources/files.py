@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV options under which every string survives a write and a read unchanged: fields are
 # always quoted, quotes are doubled, edge spaces are kept, and a null (written as the
@@ -23,17 +23,28 @@ CSV_EXACT = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, overwriting ``path``."""
+    """CSV with a header row, overwriting ``path``.
+
+    A text that begins with a backslash gets one more, so none is taken for a null marker.
+    """
+    texts = {f.name: F.regexp_replace(f.name, r"^\\", r"\\\\") for f in df.schema if f.dataType == StringType()}
+    df = df.withColumns(texts)
     df.write.mode("overwrite").options(**CSV_EXACT).csv(path)
 
 
-def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header and quoted multi-line fields; every column a string unless ``schema``."""
+def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None, exact: bool = False) -> DataFrame:
+    """CSV with a header and quoted multi-line fields; every column a string unless ``schema``.
+
+    ``exact`` takes off what :func:`write_csv` puts before a leading backslash.
+    """
     opts = {k: v for k, v in CSV_EXACT.items() if k not in ("quoteAll", "lineSep", "emptyValue")}
     reader = spark.read.options(**opts, multiLine="true", emptyValue="")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if exact:
+        df = df.withColumns({f.name: F.regexp_replace(f.name, r"^\\", "") for f in df.schema if f.dataType == StringType()})
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,5 +105,5 @@ def append_json_report(df: DataFrame, path: str, order: list[Column]) -> None:
 
 
 def write_json_by_key(df: DataFrame, key: str, path: str) -> None:
-    """One JSON-lines output per value of ``key`` (a folder ``key=<value>``), the key kept in rows."""
-    df.withColumn("_part_key", F.col(key)).write.mode("overwrite").partitionBy("_part_key").json(path)
+    """JSON lines with the rows of each ``key`` together in one file; the number of files doesn't follow that of keys."""
+    df.repartition(key).sortWithinPartitions(key).write.mode("overwrite").json(path)
