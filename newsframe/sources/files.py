@@ -25,9 +25,9 @@ CSV_EXACT = {
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row, overwriting ``path``.
 
-    A text that begins with a backslash gets one more, so none is taken for a null marker.
+    A text that equals the null marker, or that with more backslashes, gets one more.
     """
-    texts = {f.name: F.regexp_replace(f.name, r"^\\", r"\\\\") for f in df.schema if f.dataType == StringType()}
+    texts = {f.name: F.regexp_replace(f.name, r"^(\\+N)$", r"\\$1") for f in df.schema if f.dataType == StringType()}
     df = df.withColumns(texts)
     df.write.mode("overwrite").options(**CSV_EXACT).csv(path)
 
@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None, exact: bool = False) -> DataFrame:
     """CSV with a header and quoted multi-line fields; every column a string unless ``schema``.
 
-    ``exact`` takes off what :func:`write_csv` puts before a leading backslash.
+    ``exact`` takes off the backslash that :func:`write_csv` adds to texts like the null marker.
     """
     opts = {k: v for k, v in CSV_EXACT.items() if k not in ("quoteAll", "lineSep", "emptyValue")}
     reader = spark.read.options(**opts, multiLine="true", emptyValue="")
@@ -43,7 +43,7 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | str
         reader = reader.schema(schema)
     df = reader.csv(path)
     if exact:
-        df = df.withColumns({f.name: F.regexp_replace(f.name, r"^\\", "") for f in df.schema if f.dataType == StringType()})
+        df = df.withColumns({f.name: F.regexp_replace(f.name, r"^\\(\\+N)$", "$1") for f in df.schema if f.dataType == StringType()})
     return df
 
 
