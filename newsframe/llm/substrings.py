@@ -28,6 +28,8 @@ PASSAGE_WORDS = 20
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 _NO_ID = -(1 << 63)
 _REPEATED, _KNOWN = 0, 1
+#: Places a task holds before it passes them on.
+_HELD = 2_000_000
 
 
 def cover_for(size: int) -> tuple[int, np.ndarray, int]:
@@ -65,8 +67,15 @@ def _repeats(sent: DataFrame, n_buckets: int, but_first: bool, gap: int) -> Data
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Places of several buckets leave together: fewer, fuller rows.
+        docs, spots, held = [], [], 0
+
+        def send() -> pa.RecordBatch:
+            doc, at = np.concatenate(docs), np.concatenate(spots).astype(np.int64)
+            order = np.lexsort((at, doc))
+            return deal(_doc_bucket(doc[order], n_buckets), {"doc": doc[order], "spot": at[order]})
+
         for values in buckets(batches, ["hash", "doc", "spot"]):
-            docs, spots = [], []
             if _REPEATED in values:
                 hashes, doc, at = values[_REPEATED]
                 order = np.lexsort((at, doc, hashes))
@@ -76,13 +85,16 @@ def _repeats(sent: DataFrame, n_buckets: int, but_first: bool, gap: int) -> Data
                     again |= np.append(again[1:], False)
                 docs.append(doc[order][again])
                 spots.append(at[order][again])
+                held += len(docs[-1])
             if _KNOWN in values:
                 docs.append(values[_KNOWN][1])
                 spots.append(values[_KNOWN][2])
-            doc, at = np.concatenate(docs), np.concatenate(spots).astype(np.int64)
-            if len(doc):
-                order = np.lexsort((at, doc))
-                yield deal(_doc_bucket(doc[order], n_buckets), {"doc": doc[order], "spot": at[order]})
+                held += len(docs[-1])
+            if held >= _HELD:
+                yield send()
+                docs, spots, held = [], [], 0
+        if held:
+            yield send()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in buckets(batches, ["doc", "spot"]):
