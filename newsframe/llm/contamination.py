@@ -2,10 +2,10 @@
 
 The share of an item's five-word shingles that a document holds (containment) is exact, but
 comparing every document with every item is not affordable, and plain MinHash misses a short
-item in a long text. Items are therefore partitioned by size. For items of up to ``w`` words,
-each document is cut into overlapping stretches of ``2 * w`` words, so an occurrence lies
-whole in one stretch that is at most four times its size, and shares some of its minimum
-hashes. Items found that way are verified by exact containment in the whole document.
+item in a long text. Items are therefore partitioned by size. For items of up to ``w``
+shingles, each document is cut into overlapping stretches of ``2 * w`` shingles, so an
+occurrence lies whole in one stretch that is at most four times its size, and shares some of
+its minimum hashes. Items found that way are verified by exact containment in the whole document.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class ItemIndex:
         at, hashes = words.windows(words.hashes(), SHINGLE_WORDS)
         bounds = np.searchsorted(at, words.first)
         shingles = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        widths = np.array([1 << int(n - 1).bit_length() if n >= SHINGLE_WORDS else 0 for n in words.counts], np.int64)
+        widths = np.array([max(2, 1 << int(n - 1).bit_length()) if n else 0 for n in np.diff(bounds)], np.int64)
         sizes = {}
         for width in np.unique(widths[widths > 0]):
             items = np.flatnonzero(widths == width)
