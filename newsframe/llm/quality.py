@@ -65,11 +65,12 @@ class SubwordClassifier:
         bias = np.log([1 - share, share])
         if len(set(labels)) < 2:
             return cls(np.zeros(1 << bits, np.float32), float(bias[1] - bias[0]), bits)
-        features, first = hashed_features(texts, bits)
         docs = []
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            rows, n = np.unique(features[a:b], return_counts=True)
-            docs.append((rows, (n / max(1, b - a)).astype(np.float32)))
+        for piece in pieces([pa.record_batch([texts], ["text"])]):
+            features, first = hashed_features(piece.column("text"), bits)
+            for a, b in zip(first[:-1], first[1:], strict=True):
+                rows, n = np.unique(features[a:b], return_counts=True)
+                docs.append((rows.astype(np.int32), (n / max(1, b - a)).astype(np.float32)))
         steps, done = epochs * -(-len(docs) // batch), 0
         for _ in range(epochs):
             order = random.permutation(len(docs))
