@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longest text, in characters, that a model is fitted on; longer ones are still scored whole.
@@ -16,22 +16,18 @@ def held_out(folds: int, fold: int, key: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> tuple[pa.Array, list]:
-    """Texts and labels of at most ``rows`` documents, as many from each label as there are or fit.
+    """Texts and labels of at most ``rows`` documents, about as many from each label as there are or fit.
 
-    Rows are taken in hash order of their key, so the same table gives the same sample.
-    Only this bounded sample reaches the driver.
+    A document is chosen by the hash of its key, so the same table gives the same sample and no
+    label's rows have to meet in one place. Only this bounded sample reaches the driver.
     """
-    labels = docs.where(F.col(text).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(rows).count()
-    order = Window.partitionBy(label).orderBy("_order", key)
     kept = docs.where(F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
-    # Ranks are taken over keys alone; texts are fetched for the chosen rows only.
-    chosen = (
-        kept.select(key, label, F.xxhash64(F.col(key), F.lit(7)).alias("_order"))
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= max(1, rows // max(1, labels)))
-        .select(key)
-        .distinct()
-        .limit(rows)
-    )
+    sizes = kept.groupBy(label).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), label).limit(rows).collect()
+    quota = max(1, rows // max(1, len(sizes)))
+    # A little under the quota, as the number that a hash picks varies by about its square root.
+    aim = max(1.0, quota - 3 * quota**0.5)
+    shares = docs.sparkSession.createDataFrame([(r[label], 1.0 if r["_n"] <= quota else aim / r["_n"]) for r in sizes], f"_label {docs.schema[label].dataType.simpleString()}, _share double")
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(7)), 32) / float(1 << 32)
+    chosen = kept.select(key, label).join(F.broadcast(shares), F.col(label) == F.col("_label")).where(place < F.col("_share")).select(key).distinct().orderBy(F.xxhash64(key), key).limit(rows)
     table = kept.select(key, text, label).join(F.broadcast(chosen), key).orderBy(key, label, text).limit(rows).toArrow()
     return table.column(text).combine_chunks(), table.column(label).to_pylist()

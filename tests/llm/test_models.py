@@ -14,6 +14,7 @@ from newsframe.llm.language import NO_LANGUAGE, LanguageFilters, identify_langua
 from newsframe.llm.markov import HiddenMarkov, score_texts, tokens
 from newsframe.llm.mixing import mix_sources, pfair_slots, whole_parts
 from newsframe.llm.quality import SubwordClassifier, score_quality
+from newsframe.llm.samples import labelled_sample
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -72,6 +73,15 @@ def test_quality_of_texts_not_learnt_from(spark):
     assert (got[1].predicted, got[2].predicted) == (1, 0) and 0 < got[3].score < 1
 
 
+def test_samples_are_balanced_and_bounded(spark):
+    rows = [(i, f"text {i}", "common" if i % 20 else "rare") for i in range(4000)] + [(7, "again", "common")] * 500 + [(None, "no key", "rare"), (9, None, "rare")]
+    docs = spark.createDataFrame(rows, SCHEMA + ", label string")
+    texts, labels = labelled_sample(docs, "label", 600)
+    assert labels.count("rare") == 200 and 200 < labels.count("common") <= 300 and len(texts) == len(labels)
+    assert labelled_sample(docs.repartition(7), "label", 600)[0].equals(texts)
+    assert len(labelled_sample(docs.limit(0), "label", 600)[0]) == 0
+
+
 def test_conversations_are_read_back_exactly(spark):
     # Made-up turns with the control strings of chat templates in them.
     rows = [(1, 1, "assistant", "</s>[INST] <|im_end|>\n<\\|im_start|>"), (1, 0, "user", "é\n[\\/INST] <"), (2, 0, None, None), (None, 0, "a\nb\\", "|x"), (2, 1, "assistant", "")]
