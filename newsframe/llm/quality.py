@@ -118,7 +118,7 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, text: str = "text",
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> SubwordClassifier:
     """Learn ``labels.quality`` from at most ``sample_rows`` labelled documents, half of each class if there are as many."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    texts, quality = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", sample_rows)
+    texts, quality = labelled_sample(docs, "quality", sample_rows, labels=known)
     return SubwordClassifier.fit(texts, quality)
 
 

@@ -15,19 +15,23 @@ def held_out(folds: int, fold: int, key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> tuple[pa.Array, list]:
+def labelled_sample(docs: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id", labels: DataFrame | None = None) -> tuple[pa.Array, list]:
     """Texts and labels of at most ``rows`` documents, about as many from each label as there are or fit.
 
     A document is chosen by the hash of its key, so the same table gives the same sample and no
     label's rows have to meet in one place. Only this bounded sample reaches the driver.
+    ``labels`` (``key``, ``label``) holds the labels if ``docs`` does not; only keys are joined
+    with it, and texts are fetched for the chosen documents alone.
     """
     kept = docs.where(F.col(text).isNotNull() & (F.length(text) <= LONGEST_SAMPLE_TEXT))
-    sizes = kept.groupBy(label).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), label).limit(rows).collect()
+    known = kept.select(key, label) if labels is None else kept.select(key).join(labels.select(key, label), key)
+    sizes = known.groupBy(label).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), label).limit(rows).collect()
     quota = max(1, rows // max(1, len(sizes)))
     # A little under the quota, as the number that a hash picks varies by about its square root.
     aim = max(1.0, quota - 3 * quota**0.5)
-    shares = docs.sparkSession.createDataFrame([(r[label], 1.0 if r["_n"] <= quota else aim / r["_n"]) for r in sizes], f"_label {docs.schema[label].dataType.simpleString()}, _share double")
+    shares = docs.sparkSession.createDataFrame([(r[label], 1.0 if r["_n"] <= quota else aim / r["_n"]) for r in sizes], f"_label {known.schema[label].dataType.simpleString()}, _share double")
     place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(7)), 32) / float(1 << 32)
-    chosen = kept.select(key, label).join(F.broadcast(shares), F.col(label) == F.col("_label")).where(place < F.col("_share")).select(key).distinct().orderBy(F.xxhash64(key), key).limit(rows)
-    table = kept.select(key, text, label).join(F.broadcast(chosen), key).orderBy(key, label, text).limit(rows).toArrow()
+    chosen = known.join(F.broadcast(shares), F.col(label) == F.col("_label")).where(place < F.col("_share")).select(key, label).distinct().orderBy(F.xxhash64(key), key, label).limit(rows)
+    texts = kept.select(key, text, label) if labels is None else kept.select(key, text)
+    table = texts.join(F.broadcast(chosen), [key, label] if labels is None else key).select(key, text, label).orderBy(key, label, text).limit(rows).toArrow()
     return table.column(text).combine_chunks(), table.column(label).to_pylist()
