@@ -3,10 +3,11 @@
 Two texts are linked when the Jaccard similarity of their sets of five-word shingles is 0.8 or
 more. Candidates come from splitting the texts recursively: at each node a sampled position of
 the texts' minimum-hash signatures says which shared shingle decides where a text goes next,
-with 1 / 0.8 positions on average, so that similar texts stay together on some path. Nodes
-split until they are small, then members are compared by brute force; several runs from
-different positions bring the recall to its target. Groups found this way are verified by
-exact similarity of the whole shingle sets, in blocks of bounded size.
+often with a second position as well, so that similar texts stay together on some path. Nodes
+split until few members are unlike a chosen one, the pivot; those are compared with all others
+by brute force, and the rest are tied together by the pivot. Several runs from different
+positions bring the recall to its target. Groups found this way are verified by exact
+similarity of the whole shingle sets, in blocks of bounded size.
 
 Texts with the same words in the same order are one text with several copies throughout.
 """
@@ -29,12 +30,14 @@ from newsframe.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_FROM = 0.8
 RECALL = 0.9999
-#: Members of a node that are compared with each other; larger nodes split.
-LEAF = 64
-#: Times a node splits at most; what is still larger is compared in parts.
-LEVELS = 5
-#: A node that keeps this share of the one above does not split: it holds near copies.
-UNSPLIT = 0.6
+#: A node of so many members is compared as a whole.
+PART = 256
+#: Members of a larger node, besides those similar to its pivot, that are compared with all others; with more of them it splits.
+UNLIKE = 64
+#: Share of splits that follow a second position too. Similar texts then seldom part for good, and nodes of others still shrink.
+SECOND_PATH = 0.6
+#: Splits in a row after which the recall still holds; nodes split on for as long as they need.
+SPLITS = 10
 #: Members of one block in the exact comparison.
 BLOCK = 256
 _SIGNATURE = 64
@@ -86,28 +89,53 @@ def text_ids(words: Words) -> np.ndarray:
     return mix(total[words.first[1:]] - total[words.first[:-1]], 6)
 
 
-def _leaves(texts: DataFrame, runs: int) -> DataFrame:
+def runs_needed(similar_from: float, recall: float) -> int:
+    """Runs after which a pair of this similarity has met in a leaf with probability ``recall``, ``SPLITS`` splits deep."""
+    agreeing = np.arange(_SIGNATURE + 1)
+    chance = np.array([math.comb(_SIGNATURE, k) * similar_from**k * (1 - similar_from) ** (_SIGNATURE - k) for k in agreeing])
+    agree = agreeing / _SIGNATURE
+    together = agree
+    for _ in range(SPLITS):
+        one = agree * together
+        together = one + SECOND_PATH * one * (1 - one)
+    return next((runs for runs in range(1, _SIGNATURE) if chance @ (1 - together) ** runs <= 1 - recall), _SIGNATURE)
+
+
+def _least_agreement(similar_from: float) -> float:
+    """Share of agreeing signature positions that similar texts hardly ever fall below."""
+    return similar_from - 5 * math.sqrt(similar_from * (1 - similar_from) / _SIGNATURE)
+
+
+def _leaves(texts: DataFrame, runs: int, similar_from: float) -> DataFrame:
     """``node``, ``part`` and ``text_id`` of the members that are compared with each other."""
+    signed = texts.select("text_id", "signature")
     nodes = texts.select("text_id", F.posexplode(F.slice("signature", 1, runs)).alias("run", "value"))
-    nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id", F.lit(math.inf).alias("above"))
+    nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id")
+    position = lambda k: F.pmod(F.xxhash64("node", F.lit(k)), F.lit(_SIGNATURE)).cast("int")
+    step = lambda k: F.xxhash64("node", F.lit(k), F.get("signature", position(k)))
+    second = F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * SECOND_PATH)
+    same = F.aggregate(F.zip_with("signature", "pivot_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda s, x: s + x)
     leaves = []
-    for level in range(LEVELS + 1):
+    while True:
         # Most nodes have one member and end here.
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("pivot")).where("n > 1")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min_by("text_id", F.xxhash64("node", "text_id")).alias("pivot")).where("n > 1")
         sized = cut_lineage(nodes.join(sizes, "node"))
-        splits = (F.col("n") > LEAF) & (F.col("n") < UNSPLIT * F.col("above"))
-        small = sized.where(~splits) if level < LEVELS else sized
-        # A large node that no longer splits is dealt into parts; its smallest member joins each, to tie them together.
-        parts = F.ceil(F.col("n") / (4 * LEAF))
-        part = F.when(F.col("text_id") == F.col("pivot"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("text_id"), parts)))
-        leaves.append(small.select("node", F.explode(part).alias("part"), "text_id"))
-        large = sized.where(splits).select("node", "text_id", F.col("n").cast("double").alias("above"))
-        if level == LEVELS or large.isEmpty():
+        leaves.append(sized.where(F.col("n") <= PART).select("node", F.lit(0).cast("bigint").alias("part"), "text_id"))
+        large = sized.where(F.col("n") > PART)
+        if large.isEmpty():
             break
-        position = lambda k: F.pmod(F.xxhash64("node", F.lit(k)), F.lit(_SIGNATURE)).cast("int")
-        step = lambda k: F.xxhash64("node", F.lit(k), F.get("signature", position(k)))
-        chosen = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == 0, F.array(step(1), step(2))).otherwise(F.array(step(1)))
-        nodes = large.join(texts.select("text_id", "signature"), "text_id").select(F.explode(chosen).alias("node"), "text_id", "above")
+        pivots = large.where("text_id = pivot").join(signed, "text_id").select("node", F.col("signature").alias("pivot_signature"))
+        members = large.join(signed, "text_id").join(pivots, "node")
+        next_nodes = F.when(second, F.array(step(1), step(2))).otherwise(F.array(step(1)))
+        members = cut_lineage(members.select("node", "text_id", "n", "pivot", (same >= _least_agreement(similar_from) * _SIGNATURE).alias("near"), next_nodes.alias("next")))
+        others = members.where("NOT near").groupBy("node").agg(F.count("*").alias("others"))
+        members = members.join(others, "node", "left").withColumn("ends", F.coalesce("others", F.lit(0)) <= UNLIKE)
+        # Members similar to the pivot are dealt into parts; it joins each to tie them together, and so do the others, to meet them all.
+        parts = F.ceil(F.col("n") / PART)
+        dealt = F.col("near") & (F.col("text_id") != F.col("pivot"))
+        part = F.when(dealt, F.array(F.pmod(F.xxhash64("text_id"), parts))).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+        leaves.append(members.where("ends").select("node", F.explode(part).alias("part"), "text_id"))
+        nodes = members.where("NOT ends").select(F.explode("next").alias("node"), "text_id")
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)
@@ -116,7 +144,7 @@ def _leaves(texts: DataFrame, runs: int) -> DataFrame:
 
 def _likely_links(leaves: DataFrame, texts: DataFrame, similar_from: float) -> DataFrame:
     """Links that tie together members of a leaf whose signatures agree almost as often as those of similar texts do."""
-    agree = similar_from - 5 * math.sqrt(similar_from * (1 - similar_from) / _SIGNATURE)
+    agree = _least_agreement(similar_from)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, ["node", "part"]):
@@ -220,10 +248,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     (the smallest text id of the class, null without a word) tells classes apart, and ``text_hash``
     (``xxhash64`` of the text) rows.
     """
-    runs = min(_SIGNATURE, math.ceil(math.log(1 - recall) / math.log(1 - similar_from**2)))
     rows = cut_lineage(_signatures(docs, key, text))
     texts = cut_lineage(rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min(key).alias("rep"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")))
-    groups = connected_components(_likely_links(_leaves(texts, runs), texts, similar_from))
+    groups = connected_components(_likely_links(_leaves(texts, runs_needed(similar_from, recall), similar_from), texts, similar_from))
     members = groups.join(texts.select("text_id", "rep", "copies"), groups["node"] == F.col("text_id")).select("component", "text_id", "rep", "copies")
     with_text = members.join(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), F.col("rep").eqNullSafe(F.col("_key"))).drop("_key", "rep")
     exact = cut_lineage(_exact_links(_with_shingles(with_text, "_text").dropDuplicates(["text_id"]), similar_from))
