@@ -107,6 +107,17 @@ def test_every_source_stays_within_a_block_of_its_weight():
         assert all(abs(d - (slot + 1) * p / 200) < 1 for d, p in zip(done, parts, strict=True))
 
 
+def test_weights_hold_over_a_long_sequence(spark):
+    weights = {"a": 0.9, "b": 0.05, "c": 0.05}
+    rows = [(i, "abc"[max(0, i % 20 - 17)]) for i in range(4000)]
+    placed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string"), weights, block_rows=1).collect()
+    done = dict.fromkeys(weights, 0)
+    for n, row in enumerate(sorted(placed, key=lambda r: r.slot), 1):
+        done[row.source] += 1
+        assert row.slot == n - 1 and all(abs(done[s] - n * w) < 1.001 for s, w in weights.items())
+    assert whole_parts([199.0] + [1.0] * 199, 1000)[0] == 500
+
+
 def test_every_document_gets_one_place(spark):
     rows = [(i % 90, None if i % 10 == 0 else "hot" if i % 3 else f"s{i % 5}") for i in range(300)]
     placed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string"), block_rows=4, period=20).collect()
