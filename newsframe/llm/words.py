@@ -100,12 +100,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` turns A-Z to a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """The words of each text; ``lower`` turns A-Z to a-z first, ``between`` marks the bytes that part words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
-    space = SPACE[data]
+    space = between[data]
     begin = ~space
     finish = begin.copy()
     begin[1:] &= space[:-1]
