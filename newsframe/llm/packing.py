@@ -30,22 +30,14 @@ END_ID = 2
 GROUP_BYTES = 3 << 20
 #: Tokens of one training step.
 STEP_TOKENS = 1 << 16
-#: Distinct words whose tokens a task remembers.
-REMEMBERED_WORDS = 2_000_000
+#: Distinct words whose tokens a worker process remembers, from one task to the next.
+REMEMBERED_WORDS = 1_500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
-
-
 def _ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers from ``start`` on, ``length`` of them, for every span, in a row."""
     ends = np.cumsum(length)
@@ -65,11 +57,14 @@ class TokenMemory:
     """Token ids of texts by a tokenizer that drops white space; each distinct word is tokenised once."""
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.start, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, units: Words, hashes: np.ndarray, first: np.ndarray) -> None:
@@ -78,7 +73,7 @@ class TokenMemory:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.place = np.insert(self.place, at, len(self.start) - 1 + np.arange(len(hashes)))
+        self.place = np.insert(self.place, at, len(self.start) - 1 + np.arange(len(hashes), dtype=np.int32))
         self.start = np.append(self.start, self.start[-1] + np.cumsum([len(x) for x in found]))
         self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(self.start[-1]) - len(self.ids)))
 
@@ -100,6 +95,12 @@ class TokenMemory:
         return ids, ends[units.first]
 
 
+@lru_cache(maxsize=1)
+def token_memory(definition: str) -> TokenMemory:
+    """The process's one memory of a tokenizer."""
+    return TokenMemory(definition)
+
+
 class _Waiting:
     """Documents not yet packed, by length."""
 
@@ -214,7 +215,7 @@ def pack_documents(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = TokenMemory(shared.value)
+        memory = token_memory(shared.value)
         for batch in pieces(batches, "_text"):
             ids, bounds = memory.encode(batch.column("_text"))
             ids = np.insert(ids, bounds[1:], end_id)
