@@ -24,7 +24,7 @@ from newsframe.functions.collections import array_to_columns, entries_to_map
 from newsframe.functions.dates import utc_date, utc_hour
 from newsframe.operators.indexing import dense_index, sessionize
 from newsframe.operators.rank import propagate
-from newsframe.session import fresh_dir
+from newsframe.session import cut_lineage, fresh_dir
 from newsframe.sources.tables import table_path
 
 LOG_SCHEMA = StructType(
@@ -38,7 +38,7 @@ LOG_SCHEMA = StructType(
     ]
 )
 
-_ITEM = r"^[0-9]+-[01]$"
+_ITEM = r"\A[0-9]+-[01]\z"
 
 
 def read_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,15 +121,17 @@ def daily_clicks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def article_click_rank_by_day(spark: SparkSession, tables: str) -> DataFrame:
-    """Articles ranked within each day by clicks, with rank and dense rank."""
-    w = Window.partitionBy("day").orderBy(F.desc("clicks"))
-    return daily_clicks(spark, tables).select(
-        "day",
-        "article_id",
-        "clicks",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.dense_rank().over(w).cast("int").alias("dense_rank"),
+    """Articles ranked within each day by clicks, with rank and dense rank.
+
+    A day's articles are never ranked in one task: ranks follow from how many articles have
+    each number of clicks, and those few rows join back.
+    """
+    clicks = cut_lineage(daily_clicks(spark, tables).select("day", "article_id", "clicks"))
+    most_first = Window.partitionBy("day").orderBy(F.desc("clicks"))
+    ranks = clicks.groupBy("day", "clicks").agg(F.count("*").alias("n")).select(
+        "day", "clicks", (F.sum("n").over(most_first) - F.col("n") + 1).cast("int").alias("rank"), F.row_number().over(most_first).alias("dense_rank")
     )
+    return clicks.join(ranks, ["day", "clicks"]).select("day", "article_id", "clicks", "rank", "dense_rank")
 
 
 def top_clicked_articles(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
@@ -300,18 +302,18 @@ def link_contributions(spark: SparkSession, tables: str) -> DataFrame:
 
 def article_partition_profile(spark: SparkSession, tables: str, n: int = 16) -> DataFrame:
     """Skew report: items laid out by ``article_id mod n``; rows and articles per partition."""
-    it = items(spark, tables).select("article_id")
-    laid = it.repartitionById(n, F.pmod(F.col("article_id"), F.lit(n)).cast("int"))
-    return laid.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("article_id").alias("keys")
-    )
+    # Counted per article first: one small row for each is laid out, not every item.
+    counts = items(spark, tables).groupBy("article_id").agg(F.count(F.lit(1)).alias("rows"))
+    laid = counts.repartitionById(n, F.pmod(F.col("article_id"), F.lit(n)).cast("int"))
+    return laid.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("keys"))
 
 
 def range_partition_users(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
     """Impressions range-partitioned by reader into ``n`` partitions; one row per range."""
-    laid = distinct_impressions(spark, tables, "user_id").select("user_id").repartitionByRange(n, "user_id")
-    return laid.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.min("user_id").alias("min_user"), F.max("user_id").alias("max_user"), F.count(F.lit(1)).alias("rows")
+    # Counted per reader first, so a busy reader is one row of its range.
+    counts = distinct_impressions(spark, tables, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.repartitionByRange(n, "user_id").groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.min("user_id").alias("min_user"), F.max("user_id").alias("max_user"), F.sum("rows").alias("rows")
     )
 
 

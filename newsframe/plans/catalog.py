@@ -255,13 +255,13 @@ def similar_pairs(sh: DataFrame, threshold: float) -> DataFrame:
     return common.select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
 
 
-def near_duplicate_articles(spark: SparkSession, tables: str, threshold: float = 0.8) -> DataFrame:
-    """All article pairs whose shingle sets have Jaccard similarity at least ``threshold``.
+def near_duplicate_links(spark: SparkSession, tables: str, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """``(digest, rep, article_id)`` for every article with a body, and the similar pairs of representatives.
 
     Exact, without comparing all pairs. Articles with identical keys are first collapsed to
-    one representative per key (grouped by a digest), so a large group of reposts does not
-    multiply the candidate work; pairs of representatives are found by prefix filtering,
-    then expanded to their members, and the members of each group pair up with Jaccard 1.
+    one representative per key, the one with the smallest id (grouped by a digest), so a large
+    group of reposts does not multiply the candidate work; pairs of representatives are found
+    by prefix filtering.
     """
     keyed = cut_lineage(
         spread(body_keys(spark, tables)).select("article_id", "key", F.sha2(F.col("key"), 256).alias("digest"))
@@ -269,7 +269,16 @@ def near_duplicate_articles(spark: SparkSession, tables: str, threshold: float =
     reps = keyed.groupBy("digest").agg(F.min("article_id").alias("rep"))
     members = keyed.join(reps, "digest").select("digest", "rep", "article_id")
     rep_keys = keyed.join(reps.select(F.col("rep").alias("article_id")), "article_id", "left_semi")
-    rep_pairs = similar_pairs(shingle_sets(rep_keys.select(F.col("article_id").alias("id"), "key")), threshold)
+    return members, similar_pairs(shingle_sets(rep_keys.select(F.col("article_id").alias("id"), "key")), threshold)
+
+
+def near_duplicate_articles(spark: SparkSession, tables: str, threshold: float = 0.8) -> DataFrame:
+    """All article pairs whose shingle sets have Jaccard similarity at least ``threshold``.
+
+    Pairs of representatives are expanded to their members, and the members of each group of
+    equal bodies pair up with Jaccard 1.
+    """
+    members, rep_pairs = near_duplicate_links(spark, tables, threshold)
     ma = members.select(F.col("rep").alias("a"), F.col("article_id").alias("x"))
     mb = members.select(F.col("rep").alias("b"), F.col("article_id").alias("y"))
     across = rep_pairs.join(ma, "a").join(mb, "b").select(
@@ -326,6 +335,8 @@ _PUB_DAY = (
     "THEN CAST(TRY_STRPTIME(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END"
 ).replace("{{", "{").replace("}}", "}").replace("{t}", _TRIM.format(c="pub_date"))
 
+TRIMMED_TAG_SQL = _TRIM.format(c="tag")
+
 PUB_DATES_SQL = f"""
 SELECT article_id, {_PUB_DAY} AS pub_day, substr(CAST({_PUB_DAY} AS VARCHAR), 1, 7) AS month FROM articles
 """

@@ -91,6 +91,13 @@ def json_object(payload: str) -> Column:
     return F.when(single, F.get(items, 0))
 
 
+def repeats_a_key(payload: str) -> Column:
+    """Whether the payload is one JSON object that only lacks a variant because a key occurs twice in it."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, 0).isNotNull(), F.lit(False))
+
+
 def typed(value: Column, kind: StructType) -> Column:
     """A JSON object's fields with the types of ``kind``; a field of another type is null and spoils no other."""
     fields = []
@@ -111,7 +118,11 @@ def keyed_lines(df: DataFrame) -> DataFrame:
     key, payload = split_line(F.col("line"))
     out = df.select("line").distinct().select("line", key.alias("line_key"), payload.alias("payload"))
     out = out.withColumn("_v", json_object("payload"))
-    return out.withColumn("j", typed(F.col("_v"), PAYLOAD_SCHEMA)).withColumn("valid", F.col("_v").isNotNull()).drop("_v")
+    known = F.col("_v").isNotNull()
+    out = out.withColumn("valid", known | F.when(~known, repeats_a_key("payload")))
+    # Of a repeated key, the last value counts.
+    fields = F.when(known, typed(F.col("_v"), PAYLOAD_SCHEMA)).when(F.col("valid"), F.from_json("payload", PAYLOAD_SCHEMA))
+    return out.withColumn("j", fields).drop("_v")
 
 
 def parsed_columns(j: str = "j") -> list[Column]:
@@ -203,7 +214,7 @@ def client_log_json_paths(spark: SparkSession, tables: str) -> DataFrame:
     key, payload = split_line(F.col("line"))
     df = df.select(key.alias("line_key"), payload.alias("p"))
     # A malformed payload may still yield some fields.
-    valid = json_object("p").isNotNull()
+    valid = json_object("p").isNotNull() | repeats_a_key("p")
     top = df.select("line_key", "p", F.json_tuple("p", "device_type").alias("_device_type"))
     return top.select(
         "line_key",

@@ -12,12 +12,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import WORD_CHAR
 from newsframe.operators.spearman import graph_step_scores
-from newsframe.plans.news import articles, has_content, segmenter
+from newsframe.plans.behaviour import items
+from newsframe.plans.news import articles, has_content, segmenter, tf_idf_unhashed
 from newsframe.session import cut_lineage, fresh_dir, run_id, work_dir
 from newsframe.sources.files import write_json_lines
 
@@ -117,6 +118,28 @@ def topic_model_scoring(spark: SparkSession, tables: str, root: str | None = Non
     return _scored(model, df).select("article_id", "tokens", "kept", "vector", "cluster")
 
 
+def topic_report(spark: SparkSession, tables: str, root: str | None = None, terms: int = 10) -> DataFrame:
+    """Size, clicks, characteristic words and most typical article of each topic of the saved model."""
+    scored = cut_lineage(topic_model_scoring(spark, tables, root).select("article_id", "cluster", "vector"))
+    clicks = items(spark, tables).where("clicked").groupBy("article_id").agg(F.count(F.lit(1)).alias("clicks"))
+    sizes = scored.join(clicks, "article_id", "left").groupBy("cluster").agg(F.count(F.lit(1)).alias("articles"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"))
+
+    weights = tf_idf_unhashed(spark, tables).join(scored.select("article_id", "cluster"), "article_id").groupBy("cluster", "term").agg(F.sum("tf_idf").alias("weight"))
+    heaviest = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    words = weights.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= terms)
+    words = words.groupBy("cluster").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda w: w["term"]).alias("words"))
+
+    # One mean vector per cluster joins back to its articles.
+    means = scored.select("cluster", F.posexplode("vector").alias("at", "x")).groupBy("cluster", "at").agg(F.avg("x").alias("x"))
+    centres = means.groupBy("cluster").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "x"))), lambda e: e["x"]).alias("centre"))
+    distance = F.aggregate(F.zip_with("vector", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
+    lead = scored.join(F.broadcast(centres), "cluster").groupBy("cluster").agg(F.min(F.struct(distance.alias("distance"), "article_id")).alias("lead"))
+    lead = lead.select("cluster", F.col("lead.article_id").alias("lead_id"))
+    named = articles(spark, tables).select(F.col("article_id").alias("lead_id"), F.col("headline").alias("lead_headline")).join(F.broadcast(lead), "lead_id")
+    report = sizes.join(words, "cluster", "left").join(named, "cluster")
+    return report.select("cluster", "articles", "clicks", F.coalesce("words", F.array().cast("array<string>")).alias("words"), "lead_id", "lead_headline")
+
+
 def embed_documents(spark: SparkSession, tables: str, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Word vectors learned from article bodies, averaged per article."""
     from pyspark.ml.feature import Word2Vec

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from newsframe.functions.text import trim_whitespace
+from newsframe.plans.behaviour import trend_series_from_impressions
 from newsframe.session import cut_lineage
 from newsframe.sources.files import read_delimited, write_json_by_key
 from newsframe.sources.tables import read_table
@@ -132,6 +133,29 @@ def trend_scoring_long(spark: SparkSession, tables: str) -> DataFrame:
     return t.select("id", "daydiff", days.alias("d")).select("id", "daydiff", "d.day", "d.reads")
 
 
+def forecast_accuracy(lines: DataFrame, held_out: Column) -> DataFrame:
+    """Errors of the forecast on the ``held_out`` lines after fitting on all others, per horizon.
+
+    ``naive_rmse`` is the error of repeating the last observed day. There are no rows if either
+    side has no lines.
+    """
+    lines = cut_lineage(lines.withColumn("_held", held_out))
+    fitted, tested = lines.where(~F.col("_held")), lines.where("_held")
+    if fitted.isEmpty():
+        tested, model = tested.limit(0), F.lit(0.0)
+    else:
+        model = prediction(*fit_coefficients(fitted))
+    rmse = lambda c: F.sqrt(F.avg(F.pow(F.col("score") - c, F.lit(2.0))))
+    return tested.groupBy("daydiff").agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("score").alias("mean_score"), rmse(F.col("day5")).alias("naive_rmse"), rmse(model).alias("model_rmse")
+    )
+
+
+def trend_forecast_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy of the forecast on every fifth article of the behaviour log, fitted on the others."""
+    return forecast_accuracy(trend_series_from_impressions(spark, tables), F.col("article_id") % 5 == 0)
+
+
 def number_text(c: Column) -> Column:
     """Shortest decimal text with at least one digit after the point; 'null' for null."""
     whole = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))) & (c % F.lit(1.0) == F.lit(0.0))
@@ -161,8 +185,8 @@ def forecast_report(
     """Fit, predict every scorable row and report observed and predicted series per headline.
 
     Predictions are grouped by article and observed series, ordered by horizon; the
-    report joins headlines and, when ``report_dir`` is given, is written as JSON lines, one
-    for each series of an article.
+    report joins headlines and, when ``report_dir`` is given, is written as JSON lines: one
+    report for each article, with all of its series.
     """
     coef, icpt = fit_coefficients(train)
     rows = scorable(conform_scoring(scoring_text)).withColumn("prediction", prediction(coef, icpt))
@@ -177,7 +201,8 @@ def forecast_report(
     )
     if report_dir is not None:
         report = cut_lineage(report)
-        write_json_by_key(report, "article_id", report_dir)
+        series = F.array_sort(F.collect_list(F.struct("real_scores", "predicted_scores"))).alias("series")
+        write_json_by_key(report.groupBy("article_id", "headline").agg(series), "article_id", report_dir)
     return report
 
 

@@ -75,3 +75,19 @@ def test_user_daily_article_sets(spark, sf001):
         want.setdefault((r.user_id, day), set()).add((r.article_id, r.clicked))
     got = {(r.user_id, r.day): [tuple(x) for x in r["items"]] for r in behaviour.user_daily_article_set(spark, sf001).collect()}
     assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_objects_that_repeat_a_key_are_kept(spark, tmp_path):
+    # Made-up lines: with repeated keys, and with payloads that are no JSON object.
+    good = ['1-{"device_id":1,"device_id":2,"ab":{"exp":"x","bucket":3}}', '2-{"device_id":5,"ab":{"exp":"x","exp":"y"},"reads":[{"article_id":7,"secs":"no"}]}']
+    bad = ["3-{'device_id':1}", '4-{"a":1,"a":2} x', '5-{"a":1,"a":2},{"a":1}', '6-{"a":1,"a":', "7-[1]", '8-{"a":NaN,"a":1}', "9-", "10"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    got = sorted((r.line_key, r.device_id, r.ab_exp, r.ab_bucket, r.n_reads) for r in clients.parse_lines(lines).collect())
+    assert got == [("1", 2, "x", 3, 0), ("2", 5, "y", None, 1)]
+
+
+def test_items_end_with_their_label(spark):
+    from pyspark.sql import functions as F
+
+    row = spark.createDataFrame([("12-1\n 13-0 14-1",)], "impressions string").select(behaviour.item_array(F.col("impressions")).alias("items")).first()
+    assert [(i.article_id, i.position) for i in row["items"]] == [(13, 1), (14, 2)]
