@@ -1,4 +1,4 @@
-"""Connected components of links between documents, and groups of sorted rows inside tasks."""
+"""Groups of sorted rows inside tasks, and components of small link matrices."""
 
 from __future__ import annotations
 
@@ -6,38 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from newsframe.session import cut_lineage
-
-
-def _star(links: DataFrame, larger: bool) -> DataFrame:
-    """Link each node's larger (or its other) neighbours to the smallest node next to it."""
-    both = links.union(links.select("b", "a")).toDF("a", "b").distinct()
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    joined = both.join(least, "a")
-    if larger:
-        return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    below = joined.where("b < a")
-    return below.select(F.col("b").alias("a"), F.col("least").alias("b")).union(below.select("a", "least")).where("a != b").distinct()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (columns ``a`` and ``b``).
-
-    Alternating large and small stars shorten all paths at once, so rounds grow with the
-    logarithm of the longest path; links stay in the cluster and lineage is cut each round.
-    """
-    # Written down first: a round reads its links several times.
-    links = cut_lineage(links.toDF("a", "b").where("a != b").distinct())
-    state = None
-    while True:
-        links = cut_lineage(_star(_star(links, True), False))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b")).distinct()
-        state = now
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -5,7 +5,8 @@ more. Candidates come from splitting the texts recursively: at each node a sampl
 the texts' minimum-hash signatures says which shared shingle decides where a text goes next,
 often with a second position as well, so that similar texts stay together on some path. Nodes
 split until few members are unlike a chosen one, the pivot; those are compared with all others
-by brute force, and the rest are tied together by the pivot. Several runs from different
+by brute force, and the rest are tied together by the pivot. A node whose members are alike on
+the whole would hardly shrink any more and becomes one group of candidates. Several runs from different
 positions bring the recall to its target. Groups found this way are verified by exact
 similarity of the whole shingle sets, in blocks of bounded size.
 
@@ -16,14 +17,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.llm.graph import connected_components, leaders, whole_groups
+from newsframe.llm.columns import unused_name
+from newsframe.llm.graph import leaders, whole_groups
 from newsframe.llm.words import Words, mix, pieces, split_words, with_fields
+from newsframe.operators.components import connected_components
 from newsframe.session import cut_lineage
 from newsframe.sources.tables import read_table
 
@@ -34,6 +38,8 @@ RECALL = 0.9999
 PART = 256
 #: Members of a larger node, besides those similar to its pivot, that are compared with all others; with more of them it splits.
 UNLIKE = 64
+#: A node whose members agree with the pivot in this share of positions on average splits no further.
+DENSE = 0.6
 #: Share of splits that follow a second position too. Similar texts then seldom part for good, and nodes of others still shrink.
 SECOND_PATH = 0.6
 #: Splits in a row after which the recall still holds; nodes split on for as long as they need.
@@ -106,8 +112,8 @@ def _least_agreement(similar_from: float) -> float:
     return similar_from - 5 * math.sqrt(similar_from * (1 - similar_from) / _SIGNATURE)
 
 
-def _leaves(texts: DataFrame, runs: int, similar_from: float) -> DataFrame:
-    """``node``, ``part`` and ``text_id`` of the members that are compared with each other."""
+def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame, DataFrame]:
+    """``node``, ``part`` and ``text_id`` of the members that are compared with each other, and links ``a``, ``b`` that tie dense nodes."""
     signed = texts.select("text_id", "signature")
     nodes = texts.select("text_id", F.posexplode(F.slice("signature", 1, runs)).alias("run", "value"))
     nodes = nodes.select(F.xxhash64("run", "value").alias("node"), "text_id")
@@ -115,7 +121,7 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> DataFrame:
     step = lambda k: F.xxhash64("node", F.lit(k), F.get("signature", position(k)))
     second = F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * SECOND_PATH)
     same = F.aggregate(F.zip_with("signature", "pivot_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda s, x: s + x)
-    leaves = []
+    leaves, ties = [], [texts.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0)]
     while True:
         # Most nodes have one member and end here.
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min_by("text_id", F.xxhash64("node", "text_id")).alias("pivot")).where("n > 1")
@@ -127,19 +133,18 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> DataFrame:
         pivots = large.where("text_id = pivot").join(signed, "text_id").select("node", F.col("signature").alias("pivot_signature"))
         members = large.join(signed, "text_id").join(pivots, "node")
         next_nodes = F.when(second, F.array(step(1), step(2))).otherwise(F.array(step(1)))
-        members = cut_lineage(members.select("node", "text_id", "n", "pivot", (same >= _least_agreement(similar_from) * _SIGNATURE).alias("near"), next_nodes.alias("next")))
-        others = members.where("NOT near").groupBy("node").agg(F.count("*").alias("others"))
-        members = members.join(others, "node", "left").withColumn("ends", F.coalesce("others", F.lit(0)) <= UNLIKE)
+        members = cut_lineage(members.select("node", "text_id", "n", "pivot", same.alias("same"), next_nodes.alias("next")))
+        near = F.col("same") >= _least_agreement(similar_from) * _SIGNATURE
+        kinds = members.groupBy("node").agg((F.count_if(~near) <= UNLIKE).alias("ends"), (F.avg("same") >= DENSE * _SIGNATURE).alias("dense"))
+        members = members.join(kinds, "node")
+        ties.append(members.where("dense AND NOT ends AND text_id <> pivot").select("text_id", "pivot"))
         # Members similar to the pivot are dealt into parts; it joins each to tie them together, and so do the others, to meet them all.
         parts = F.ceil(F.col("n") / PART)
-        dealt = F.col("near") & (F.col("text_id") != F.col("pivot"))
+        dealt = near & (F.col("text_id") != F.col("pivot"))
         part = F.when(dealt, F.array(F.pmod(F.xxhash64("text_id"), parts))).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1))
         leaves.append(members.where("ends").select("node", F.explode(part).alias("part"), "text_id"))
-        nodes = members.where("NOT ends").select(F.explode("next").alias("node"), "text_id")
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.union(more)
-    return out
+        nodes = members.where("NOT ends AND NOT dense").select(F.explode("next").alias("node"), "text_id")
+    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, ties)
 
 
 def _likely_links(leaves: DataFrame, texts: DataFrame, similar_from: float) -> DataFrame:
@@ -249,14 +254,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     (``xxhash64`` of the text) rows.
     """
     rows = cut_lineage(_signatures(docs, key, text))
-    texts = cut_lineage(rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min(key).alias("rep"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")))
-    groups = connected_components(_likely_links(_leaves(texts, runs_needed(similar_from, recall), similar_from), texts, similar_from))
-    members = groups.join(texts.select("text_id", "rep", "copies"), groups["node"] == F.col("text_id")).select("component", "text_id", "rep", "copies")
-    with_text = members.join(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), F.col("rep").eqNullSafe(F.col("_key"))).drop("_key", "rep")
+    texts = cut_lineage(rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min(key).alias("rep"), F.coalesce(F.min_by("text_hash", key), F.min("text_hash")).alias("rep_hash"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")))
+    leaves, ties = _leaves(texts, runs_needed(similar_from, recall), similar_from)
+    groups = connected_components(_likely_links(leaves, texts, similar_from).union(ties))
+    members = groups.join(texts.select("text_id", "rep", "rep_hash", "copies"), groups["node"] == F.col("text_id")).select("component", "text_id", "rep", "rep_hash", "copies")
+    # By key and text, as keys may be null or repeat.
+    whole = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    with_text = members.join(whole, F.col("rep").eqNullSafe(F.col("_key")) & (F.col("rep_hash") == F.col("_hash"))).drop("_key", "_hash", "rep", "rep_hash")
     exact = cut_lineage(_exact_links(_with_shingles(with_text, "_text").dropDuplicates(["text_id"]), similar_from))
     classes = connected_components(exact.select("text_id", "leader"))
     links = exact.groupBy("text_id").agg(F.sum("links").alias("links"))
-    named = texts.drop("signature").join(links, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+    named = texts.drop("signature", "rep_hash").join(links, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
     named = named.withColumn("component", F.coalesce("component", "text_id"))
     ids = named.groupBy("component").agg(F.min("rep").alias("class_id"))
     links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -268,13 +276,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate class, that with the smallest key; texts without a word all stay."""
     classes = near_duplicate_classes(docs, key, text)
-    row = F.struct(F.col(key).isNull(), F.col(key).alias("_key"), F.col("text_hash").alias("_hash"))
-    kept = classes.where("class_text IS NOT NULL").groupBy("class_text").agg(F.min(row).alias("row")).select("row._key", "row._hash").distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash"))
+    row = F.struct(F.col(key).isNull(), F.col(key).alias("key"), F.col("text_hash").alias("hash"))
+    kept = classes.where("class_text IS NOT NULL").groupBy("class_text").agg(F.min(row).alias("row")).select("row.key", "row.hash").distinct()
+    own = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(own, F.xxhash64(text)).alias("docs")
+    same = F.col(f"docs.{key}").eqNullSafe(F.col("kept.key")) & (F.col(f"docs.{own}") == F.col("kept.hash"))
     wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    first = hashed.where(~wordless).join(kept, same, "left_semi").dropDuplicates([key, "_text_hash"])
-    return first.union(hashed.where(wordless)).drop("_text_hash")
+    first = hashed.where(~wordless).join(kept.alias("kept"), same, "left_semi").dropDuplicates([key, own])
+    return first.union(hashed.where(wordless)).drop(own)
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

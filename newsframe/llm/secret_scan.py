@@ -17,7 +17,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.llm.columns import once
+from newsframe.llm.columns import once, unused_name
 from newsframe.sources.tables import read_table
 
 
@@ -154,8 +154,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
             can[name] &= ways
     if needed:
         index = postings(docs, needed, key, text).groupBy(key).agg(F.collect_set("trigram").alias("_has"))
-        candidates = index.select(F.col(key).alias("_key"), F.array_compact(F.array(*(F.when(c, F.lit(n)) for n, c in can.items()))).alias("_rules")).where(F.size("_rules") > 0)
-        docs = docs.join(candidates, F.col(key) == F.col("_key"), "left").drop("_key")
+        own = unused_name(docs, "_key")
+        candidates = index.select(F.col(key).alias(own), F.array_compact(F.array(*(F.when(c, F.lit(n)) for n, c in can.items()))).alias("_rules")).where(F.size("_rules") > 0)
+        docs = docs.join(candidates, F.col(key) == F.col(own), "left").drop(own)
     else:
         docs = docs.withColumn("_rules", F.lit(None).cast("array<string>"))
     found = []
