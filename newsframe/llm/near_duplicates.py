@@ -38,6 +38,8 @@ RECALL = 0.9999
 PART = 256
 #: Members of a larger node, besides those similar to its pivot, that are compared with all others; with more of them it splits.
 UNLIKE = 64
+#: Members of a large node, about, from which the pivot is chosen.
+PIVOT_SAMPLE = 32
 #: A node whose members agree with the pivot in this share of positions on average splits no further.
 DENSE = 0.6
 #: Share of splits that follow a second position too. Similar texts then seldom part for good, and nodes of others still shrink.
@@ -112,6 +114,20 @@ def _least_agreement(similar_from: float) -> float:
     return similar_from - 5 * math.sqrt(similar_from * (1 - similar_from) / _SIGNATURE)
 
 
+def _pivots(sample: DataFrame) -> DataFrame:
+    """``node``, ``pivot`` and ``pivot_signature``: the member of each node's sample that is most like the others."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_groups(batches, ["node"]):
+            signature = batch.column("signature").flatten().to_numpy().reshape(-1, _SIGNATURE)
+            ends = np.append(bounds, batch.num_rows) if bounds[-1] != batch.num_rows else bounds
+            best = [a + int((signature[a:b, None] == signature[a:b]).sum(axis=(1, 2)).argmax()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(best)) for c in ("node", "text_id", "signature")], ["node", "pivot", "pivot_signature"])
+
+    laid = sample.select("node", "text_id", "signature").repartition("node").sortWithinPartitions("node", "text_id")
+    return laid.mapInArrow(choose, "node bigint, pivot bigint, pivot_signature array<int>")
+
+
 def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame, DataFrame]:
     """``node``, ``part`` and ``text_id`` of the members that are compared with each other, and links ``a``, ``b`` that tie dense nodes."""
     signed = texts.select("text_id", "signature")
@@ -124,13 +140,16 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame
     leaves, ties = [], [texts.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0)]
     while True:
         # Most nodes have one member and end here.
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min_by("text_id", F.xxhash64("node", "text_id")).alias("pivot")).where("n > 1")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("first")).where("n > 1")
         sized = cut_lineage(nodes.join(sizes, "node"))
         leaves.append(sized.where(F.col("n") <= PART).select("node", F.lit(0).cast("bigint").alias("part"), "text_id"))
         large = sized.where(F.col("n") > PART)
         if large.isEmpty():
             break
-        pivots = large.where("text_id = pivot").join(signed, "text_id").select("node", F.col("signature").alias("pivot_signature"))
+        # Later nodes hold no other texts than these.
+        signed = cut_lineage(signed.join(large.select("text_id").distinct(), "text_id", "left_semi"))
+        sampled = F.pmod(F.xxhash64("node", "text_id"), F.ceil(F.col("n") / PIVOT_SAMPLE)) == 0
+        pivots = _pivots(large.where(sampled | (F.col("text_id") == F.col("first"))).join(signed, "text_id"))
         members = large.join(signed, "text_id").join(pivots, "node")
         next_nodes = F.when(second, F.array(step(1), step(2))).otherwise(F.array(step(1)))
         members = cut_lineage(members.select("node", "text_id", "n", "pivot", same.alias("same"), next_nodes.alias("next")))
