@@ -24,7 +24,7 @@ from newsframe.session import cut_lineage
 from newsframe.sources.tables import read_table
 
 STATES = 8
-#: Words with probabilities of their own; the table of them is what tasks are sent.
+#: At most so many words have probabilities of their own; the table of them is what tasks are sent.
 FREQUENT_WORDS = 10_000
 #: Passes of Baum-Welch over all training texts, after a start on a bounded sample.
 PASSES = 2
@@ -121,9 +121,12 @@ class HiddenMarkov:
         through = np.tile(np.eye(states), (len(first), 1, 1))
         logs = np.zeros(len(first))
         by_length = length[order]
+        begins = np.append(True, text[1:] != text[:-1])[order] if len(text) else np.zeros(0, bool)
         for t in range(int(by_length[0]) if len(order) else 0):
             n = int(np.searchsorted(-by_length, -t, "left"))
             moved = (through[:n].reshape(-1, states) @ self.move).reshape(n, states, states)
+            if t == 0:  # no move leads to a text's first token
+                moved[begins] = np.eye(states)
             through[:n] = moved * likely[seen[first[order[:n]] + t]][:, None, :]
             if t % 16 == 15:
                 size = through[:n].max(axis=(1, 2))
@@ -131,8 +134,7 @@ class HiddenMarkov:
                 logs[:n] += np.log(size)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        # The first step of a text starts from ``start``, so the vector before it is what one move turns into that.
-        vector = np.tile(np.linalg.solve(self.move.T, self.start), (len(bounds) - 1, 1))
+        vector = np.tile(self.start, (len(bounds) - 1, 1))
         total = np.add.reduceat(np.log(top)[seen], bounds[:-1]) if len(seen) else np.zeros(0)
         begin = np.searchsorted(text, np.arange(len(bounds)))
         n = np.diff(begin)
@@ -165,6 +167,22 @@ def count_tokens(docs: DataFrame, n_buckets: int, text: str = "text") -> DataFra
     return by_bucket(docs.select(text).mapInArrow(count, schema)).mapInArrow(add, schema)
 
 
+def frequent_words(counted: DataFrame, limit: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, sorted, and counts of the most frequent words of :func:`count_tokens`, ``limit`` at most.
+
+    Words of about the same frequency are taken together or not at all, so none has to be
+    ranked against all others in one place.
+    """
+    each = counted.select(F.explode(F.arrays_zip("hash", "n")).alias("word")).select("word.*").withColumn("level", F.floor(F.log2("n") * 16).cast("int"))
+    levels = sorted(each.groupBy("level").count().collect(), reverse=True)
+    total = np.cumsum([r["count"] for r in levels])
+    taken = int((total <= limit).sum())
+    top = each.where(F.col("level") >= levels[taken - 1].level).select("hash", "n").toArrow() if taken else each.limit(0).toArrow()
+    words, counts = top.column("hash").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = words.argsort()
+    return words[order], counts[order]
+
+
 def fit_markov(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rest: int, text: str = "text", passes: int = PASSES) -> HiddenMarkov:
     """Baum-Welch over all of ``docs``. The driver holds the model and a start sample, both of bounded size."""
     model = HiddenMarkov.initial(words, counts, rest)
@@ -201,11 +219,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     counted = cut_lineage(count_tokens(training, n_buckets, text))
     sizes = counted.select(F.aggregate("n", F.lit(0).cast("bigint"), lambda s, x: s + x).alias("tokens"), F.size("n").alias("kinds"))
     all_tokens, kinds = (x or 0 for x in sizes.agg(F.sum("tokens"), F.sum("kinds")).first())
-    each = counted.select(F.explode(F.arrays_zip("hash", "n")).alias("word")).select("word.*")
-    top = each.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toArrow()
-    words, counts = top.column("hash").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = words.argsort()
-    words, counts = words[order], counts[order]
+    words, counts = frequent_words(counted)
     rest = all_tokens - int(counts.sum())
     model = spark.sparkContext.broadcast((fit_markov(training, words, counts, rest, text), np.append(counts, 0)))
     rows = docs.select(F.col(key), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
@@ -247,15 +261,23 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             if 0 in values:
                 at = np.minimum(np.searchsorted(values[0][0], hashes), len(values[0][0]) - 1)
                 count = np.where(values[0][0][at] == hashes, values[0][1][at], 0)
-            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[first]), pa.array(np.add.reduceat(n * np.log10(count + 1.0), first)), pa.array(np.add.reduceat(n * (count > 0), first))], ["row", "rare_logs", "rare_known"]
-            )
+            yield sums(row, n * np.log10(count + 1.0), n * (count > 0))
+
+    def sums(row: np.ndarray, logs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+        """Totals of each row of ``docs``, dealt by row."""
+        found, at = np.unique(row, return_inverse=True)
+        columns = {"row": found, "logs": np.bincount(at, logs), "known": np.bincount(at, known).astype(np.int64)}
+        return deal((found.view(np.uint64) % np.uint64(n_buckets)).astype(np.int64), columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in buckets(batches, ["row", "logs", "known"]):
+            total = sums(*values[0])
+            yield pa.RecordBatch.from_arrays([total.column(c).flatten() for c in ("row", "logs", "known")], ["row", "rare_logs", "rare_known"])
 
     schema = "bucket bigint, kind bigint, hash array<bigint>, n array<bigint>, row array<bigint>"
     vocabulary = counted.withColumn("row", F.array().cast("array<bigint>"))
-    answers = by_bucket(vocabulary.union(rows.mapInArrow(ask, schema))).mapInArrow(answer, "row bigint, rare_logs double, rare_known bigint")
-    rare = answers.groupBy("row").agg(F.sum("rare_logs").alias("rare_logs"), F.sum("rare_known").alias("rare_known"))
+    answers = by_bucket(vocabulary.union(rows.mapInArrow(ask, schema))).mapInArrow(answer, "bucket bigint, kind bigint, row array<bigint>, logs array<double>, known array<bigint>")
+    rare = by_bucket(answers).mapInArrow(add_up, "row bigint, rare_logs double, rare_known bigint")
     kind = docs.schema[key].dataType.simpleString()
     scored = rows.mapInArrow(score, f"`{key}` {kind}, row bigint, n_tokens bigint, n_frequent bigint, logs double, likelihood double").join(rare, "row", "left")
     logs = F.coalesce("rare_logs", F.lit(0.0))

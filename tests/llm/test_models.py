@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from newsframe.llm.chat import conversation_digests, format_turns, read_turn
 from newsframe.llm.language import NO_LANGUAGE, LanguageFilters, identify_languages
-from newsframe.llm.markov import HiddenMarkov, score_texts, tokens
+from newsframe.llm.markov import HiddenMarkov, count_tokens, frequent_words, score_texts, tokens
 from newsframe.llm.mixing import mix_sources, pfair_slots, whole_parts
 from newsframe.llm.quality import SubwordClassifier, score_quality
 from newsframe.llm.samples import labelled_sample
@@ -51,6 +51,20 @@ def test_single_word_scores_follow_the_counts(spark):
         assert r.score < 0
 
 
+def test_texts_are_scored_after_learning_from_none(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
+    for training in (docs.limit(0), docs.where("text IS NULL"), spark.createDataFrame([(3, ""), (4, None)], SCHEMA)):
+        scores = {r.doc_id: (r.n_tokens, r.score) for r in score_texts(docs, training).collect()}
+        assert scores[1][0] == 3 and scores[2][0] == 1 and all(math.isfinite(s) for _, s in scores.values())
+
+
+def test_words_of_one_frequency_are_taken_together(spark):
+    counted = count_tokens(spark.createDataFrame([(1, "a " * 40 + "b " * 20 + "c d e f")], SCHEMA), 4)
+    sizes = {limit: sorted(frequent_words(counted, limit)[1].tolist()) for limit in (0, 1, 2, 3, 6, 7, 99)}
+    everything = [1, 1, 1, 1, 1, 20, 40]  # the end of the text is a token
+    assert sizes == {0: [], 1: [40], 2: [20, 40], 3: [20, 40], 6: [20, 40], 7: everything, 99: everything}
+
+
 def _sentences(words: str, n: int, seed: int) -> list[str]:
     rng = random.Random(seed)
     return [" ".join(rng.choices(words.split(), k=30)) for _ in range(n)]
