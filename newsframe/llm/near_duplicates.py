@@ -28,6 +28,7 @@ from newsframe.llm.columns import unused_name
 from newsframe.llm.graph import leaders, whole_groups
 from newsframe.llm.words import Words, mix, pieces, split_words, with_fields
 from newsframe.operators.components import connected_components
+from newsframe.operators.layout import shuffle_partitions
 from newsframe.session import cut_lineage
 from newsframe.sources.tables import read_table
 
@@ -146,8 +147,8 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame
         large = sized.where(F.col("n") > PART)
         if large.isEmpty():
             break
-        # Later nodes hold no other texts than these.
-        signed = cut_lineage(signed.join(large.select("text_id").distinct(), "text_id", "left_semi"))
+        if len(leaves) == 1:  # later nodes hold no other texts than these
+            signed = cut_lineage(signed.join(large.select("text_id").distinct(), "text_id", "left_semi"))
         sampled = F.pmod(F.xxhash64("node", "text_id"), F.ceil(F.col("n") / PIVOT_SAMPLE)) == 0
         pivots = _pivots(large.where(sampled | (F.col("text_id") == F.col("first"))).join(signed, "text_id"))
         members = large.join(signed, "text_id").join(pivots, "node")
@@ -163,7 +164,8 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame
         part = F.when(dealt, F.array(F.pmod(F.xxhash64("text_id"), parts))).otherwise(F.sequence(F.lit(0).cast("bigint"), parts - 1))
         leaves.append(members.where("ends").select("node", F.explode(part).alias("part"), "text_id"))
         nodes = members.where("NOT ends AND NOT dense").select(F.explode("next").alias("node"), "text_id")
-    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, ties)
+    # Each split adds a few small partitions.
+    return tuple(reduce(DataFrame.union, found).coalesce(shuffle_partitions(texts.sparkSession)) for found in (leaves, ties))
 
 
 def _likely_links(leaves: DataFrame, texts: DataFrame, similar_from: float) -> DataFrame:
