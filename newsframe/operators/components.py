@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsframe.operators.layout import tasks_for
 from newsframe.session import cut_lineage
 
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
+def _star(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link each node's larger (or its other) neighbours to the smallest node next to it."""
     both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    joined = both.join(least, "a")
+    joined = both.join(least, "a").coalesce(tasks)
     if larger:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     to_least = lambda c: F.struct(F.col(c).alias("a"), F.col("least").alias("b"))
-    return joined.where("b < a").select(F.inline(F.array(to_least("b"), to_least("a")))).where("a != b").distinct()
+    return joined.where("b < a").select(F.inline(F.array(to_least("b"), to_least("a")))).where("a != b").distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     # Written down first: a round reads its links several times.
     links = cut_lineage(links.toDF("a", "b").where("a != b").distinct())
-    state = None
+    state, rows = None, links.count()
+    links = links.coalesce(tasks_for(rows))
     while True:
-        links = cut_lineage(_star(_star(links, True), False))
+        links = cut_lineage(_star(_star(links, True, tasks_for(rows)), False, tasks_for(rows)))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b")).distinct()

@@ -21,3 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark) -> int:
     """The session's shuffle width, used for explicit range and hash layouts."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(rows: int, each: int = 20_000) -> int:
+    """Tasks for a step on so many small rows; passed to ``coalesce``, it keeps small steps from running as many empty tasks."""
+    return max(1, -(-rows // each))
