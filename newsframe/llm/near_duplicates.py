@@ -28,7 +28,7 @@ from newsframe.llm.columns import unused_name
 from newsframe.llm.graph import leaders, whole_groups
 from newsframe.llm.words import Words, mix, pieces, split_words, with_fields
 from newsframe.operators.components import connected_components
-from newsframe.operators.layout import shuffle_partitions
+from newsframe.operators.layout import shuffle_partitions, tasks_for
 from newsframe.session import cut_lineage
 from newsframe.sources.tables import read_table
 
@@ -145,18 +145,21 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame
         sized = cut_lineage(nodes.join(sizes, "node"))
         leaves.append(sized.where(F.col("n") <= PART).select("node", F.lit(0).cast("bigint").alias("part"), "text_id"))
         large = sized.where(F.col("n") > PART)
-        if large.isEmpty():
+        n_large = large.count()
+        if not n_large:
             break
+        tasks = tasks_for(n_large)
+        large = large.coalesce(tasks)
         if len(leaves) == 1:  # later nodes hold no other texts than these
-            signed = cut_lineage(signed.join(large.select("text_id").distinct(), "text_id", "left_semi"))
+            signed = cut_lineage(signed.join(large.select("text_id").distinct(), "text_id", "left_semi").coalesce(tasks))
         sampled = F.pmod(F.xxhash64("node", "text_id"), F.ceil(F.col("n") / PIVOT_SAMPLE)) == 0
         pivots = _pivots(large.where(sampled | (F.col("text_id") == F.col("first"))).join(signed, "text_id"))
         members = large.join(signed, "text_id").join(pivots, "node")
         next_nodes = F.when(second, F.array(step(1), step(2))).otherwise(F.array(step(1)))
-        members = cut_lineage(members.select("node", "text_id", "n", "pivot", same.alias("same"), next_nodes.alias("next")))
+        members = cut_lineage(members.select("node", "text_id", "n", "pivot", same.alias("same"), next_nodes.alias("next")).coalesce(tasks))
         near = F.col("same") >= _least_agreement(similar_from) * _SIGNATURE
         kinds = members.groupBy("node").agg((F.count_if(~near) <= UNLIKE).alias("ends"), (F.avg("same") >= DENSE * _SIGNATURE).alias("dense"))
-        members = members.join(kinds, "node")
+        members = members.join(kinds, "node").coalesce(tasks)
         ties.append(members.where("dense AND NOT ends AND text_id <> pivot").select("text_id", "pivot"))
         # Members similar to the pivot are dealt into parts; it joins each to tie them together, and so do the others, to meet them all.
         parts = F.ceil(F.col("n") / PART)
