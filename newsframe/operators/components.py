@@ -11,13 +11,13 @@ from newsframe.session import cut_lineage
 
 def _star(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link each node's larger (or its other) neighbours to the smallest node next to it."""
-    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    both = links.union(links.select("b", "a")).toDF("a", "b").coalesce(tasks)
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
     joined = both.join(least, "a").coalesce(tasks)
     if larger:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    to_least = lambda c: F.struct(F.col(c).alias("a"), F.col("least").alias("b"))
-    return joined.where("b < a").select(F.inline(F.array(to_least("b"), to_least("a")))).where("a != b").distinct().coalesce(tasks)
+    below = joined.where("b < a")
+    return below.select(F.col("b").alias("a"), F.col("least").alias("b")).union(below.select("a", "least")).where("a != b").distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
