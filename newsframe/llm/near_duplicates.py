@@ -156,11 +156,12 @@ def _leaves(texts: DataFrame, runs: int, similar_from: float) -> tuple[DataFrame
         pivots = _pivots(large.where(sampled | (F.col("text_id") == F.col("first"))).join(signed, "text_id"))
         members = large.join(signed, "text_id").join(pivots, "node")
         next_nodes = F.when(second, F.array(step(1), step(2))).otherwise(F.array(step(1)))
-        members = cut_lineage(members.select("node", "text_id", "n", "pivot", same.alias("same"), next_nodes.alias("next")).coalesce(tasks))
+        members = cut_lineage(members.select("node", "text_id", "n", "first", "pivot", same.alias("same"), next_nodes.alias("next")).coalesce(tasks))
         near = F.col("same") >= _least_agreement(similar_from) * _SIGNATURE
         kinds = members.groupBy("node").agg((F.count_if(~near) <= UNLIKE).alias("ends"), (F.avg("same") >= DENSE * _SIGNATURE).alias("dense"))
         members = members.join(kinds, "node").coalesce(tasks)
-        ties.append(members.where("dense AND NOT ends AND text_id <> pivot").select("text_id", "pivot"))
+        # To the smallest member, which most runs share, so that their links are the same.
+        ties.append(members.where("dense AND NOT ends AND text_id <> first").select("text_id", "first"))
         # Members similar to the pivot are dealt into parts; it joins each to tie them together, and so do the others, to meet them all.
         parts = F.ceil(F.col("n") / PART)
         dealt = near & (F.col("text_id") != F.col("pivot"))
