@@ -145,6 +145,18 @@ def hot_words_by_day(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
     )
 
 
+def hot_words_by_tag(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
+    """The ``k`` hot words of each trimmed, non-empty category, scored within the category.
+
+    Scores that agree in nine decimals count as equal and are ordered by word.
+    """
+    news = articles(spark, tables).withColumn("tag", trim_whitespace("tag")).where((F.col("tag") != "") & has_content())
+    scores = word_scores(kept_words(news, segmenter(spark, tables), ["tag"]), ["tag"])
+    w = Window.partitionBy("tag").orderBy(F.round("score", 9).desc(), "word")
+    ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("tag", F.col("rank").cast("int"), "word", "score")
+
+
 def corpus_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every kept body word over all articles, highest first."""
     terms = content_terms(spark, tables)

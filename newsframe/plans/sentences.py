@@ -10,36 +10,41 @@ that graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import strip_whitespace
 from newsframe.operators.rank import propagate
+from newsframe.operators.segment import Segmenter
 from newsframe.plans.news import articles, segmenter
 from newsframe.session import cut_lineage
 
 SENTENCE_END = "[。！？.!?]"
 # Punctuation tokens that carry no meaning for sentence overlap.
 OVERLAP_IGNORED = ["，", "“", "”", "：", "、"]
+SUMMARY_SENTENCES = 3
 
 
-def split_sentences(spark: SparkSession, tables: str) -> DataFrame:
-    """Indexed sentences of every body with their tokens; pieces without tokens are dropped.
+def sentences_of(a: DataFrame, seg: Segmenter) -> DataFrame:
+    """Indexed sentences of each ``content`` of ``a`` with their tokens; pieces without tokens are dropped.
 
     The scan emits a token for every character it meets, so a piece has no tokens exactly
     when nothing is left of it after whitespace deletion; those pieces are dropped in the
     JVM before numbering, and each remaining sentence is segmented on its own row.
     """
-    seg = segmenter(spark, tables, with_stopwords=False)
-    a = articles(spark, tables).where(F.col("content").isNotNull())
     pieces = F.transform(F.split(F.col("content"), SENTENCE_END), lambda x: strip_whitespace(x))
     kept = F.filter(pieces, lambda x: F.length(x) > 0)
-    s = a.select("article_id", F.posexplode(kept).alias("sentence_index", "sentence"))
+    s = a.where(F.col("content").isNotNull()).select("article_id", F.posexplode(kept).alias("sentence_index", "sentence"))
     return s.select(
         "article_id", F.col("sentence_index").cast("int"), "sentence", seg.tokens(F.col("sentence")).alias("tokens")
     )
 
 
+def split_sentences(spark: SparkSession, tables: str) -> DataFrame:
+    """Indexed sentences of every body with their tokens."""
+    return sentences_of(articles(spark, tables), segmenter(spark, tables, with_stopwords=False))
+
+
 def overlap_tokens(df: DataFrame) -> DataFrame:
     ignored = F.array(*[F.lit(x) for x in OVERLAP_IGNORED])
     return df.withColumn("tokens", F.filter("tokens", lambda t: ~F.array_contains(ignored, t)))
@@ -70,9 +75,8 @@ def sentence_similarity(spark: SparkSession, tables: str) -> DataFrame:
     return similarity_edges(split_sentences(spark, tables))
 
 
-def sentence_rank(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
-    """Importance of each sentence within its article after ``iterations`` propagation rounds."""
-    sents = cut_lineage(split_sentences(spark, tables).select("article_id", "sentence_index", "tokens"))
+def importance(sents: DataFrame, iterations: int = 10) -> DataFrame:
+    """Score of each stored sentence within its article after ``iterations`` propagation rounds."""
     edges = similarity_edges(sents).select(
         F.col("article_id").alias("src_article_id"),
         F.col("src").alias("src_sentence_index"),
@@ -83,3 +87,28 @@ def sentence_rank(spark: SparkSession, tables: str, iterations: int = 10) -> Dat
     nodes = sents.select("article_id", "sentence_index")
     ranks = propagate(nodes, edges, ["article_id", "sentence_index"], iterations)
     return ranks.select("article_id", F.col("sentence_index").cast("int"), F.col("rank").alias("score"))
+
+
+def sentence_rank(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
+    """Importance of each sentence within its article after ``iterations`` propagation rounds."""
+    return importance(cut_lineage(split_sentences(spark, tables).select("article_id", "sentence_index", "tokens")), iterations)
+
+
+def summarise(a: DataFrame, seg: Segmenter, k: int = SUMMARY_SENTENCES) -> DataFrame:
+    """``(article_id, sentence_indexes, sentences)``: the ``k`` most important sentences of each article of ``a``, in text order.
+
+    Scores that agree in six decimals count as equal, and the earlier sentence is taken.
+    Articles without a sentence have no row.
+    """
+    sents = cut_lineage(sentences_of(a, seg))
+    order = Window.partitionBy("article_id").orderBy(F.round("score", 6).desc(), "sentence_index")
+    best = importance(sents).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    taken = sents.join(best, ["article_id", "sentence_index"]).groupBy("article_id").agg(
+        F.array_sort(F.collect_list(F.struct("sentence_index", "sentence"))).alias("taken")
+    )
+    return taken.select("article_id", F.col("taken.sentence_index").alias("sentence_indexes"), F.col("taken.sentence").alias("sentences"))
+
+
+def sentence_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """A summary of every article: its three most important sentences in text order."""
+    return summarise(articles(spark, tables), segmenter(spark, tables, with_stopwords=False))

@@ -140,6 +140,15 @@ def topic_report(spark: SparkSession, tables: str, root: str | None = None, term
     return report.select("cluster", "articles", "clicks", F.coalesce("words", F.array().cast("array<string>")).alias("words"), "lead_id", "lead_headline")
 
 
+def reader_topic_affinity(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Each reader's clicks on articles with a body, and the share of them in each topic of the saved model."""
+    topic = topic_model_scoring(spark, tables, root).select("article_id", "cluster")
+    # A reader's clicks on one article are one row before they meet its topic.
+    clicks = items(spark, tables).where("clicked").groupBy("user_id", "article_id").agg(F.count("*").alias("n"))
+    parts = [F.sum(F.when(F.col("cluster") == c, F.col("n")).otherwise(0)) / F.sum("n") for c in range(CLUSTERS)]
+    return clicks.join(topic, "article_id").groupBy("user_id").agg(F.sum("n").alias("clicks"), F.array(*parts).alias("shares"))
+
+
 def embed_documents(spark: SparkSession, tables: str, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Word vectors learned from article bodies, averaged per article."""
     from pyspark.ml.feature import Word2Vec
