@@ -6,6 +6,7 @@ item in a long text. Items are therefore partitioned by size. For items of up to
 shingles, each document is cut into overlapping stretches of ``2 * w`` shingles, so an
 occurrence lies whole in one stretch that is at most four times its size, and shares some of
 its minimum hashes. Items found that way are verified by exact containment in the whole document.
+An item of under five words is one shingle of its own length and is looked up as such.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ _MASKS = mix(np.arange(_HASHES, dtype=np.uint64), 12)
 
 @dataclass
 class ItemIndex:
-    """``shingles[i]`` are the distinct shingles of item ``i``; ``sizes`` maps a stretch width to its items and their minimum hashes, sorted for each hash function."""
+    """``shingles[i]`` are the distinct shingles of item ``i``; ``sizes`` maps a stretch width to its items and their minimum hashes, sorted for each hash function; ``short`` maps a number of words below a shingle's to the items that long and their hashes, sorted."""
 
     shingles: list[np.ndarray]
     sizes: dict[int, tuple[np.ndarray, np.ndarray]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, texts: pa.Array) -> ItemIndex:
@@ -50,13 +52,26 @@ class ItemIndex:
             minima = np.array([[((shingles[i] ^ m) * f).min() for i in items] for m, f in zip(_MASKS, _FACTORS, strict=True)])
             order = minima.argsort(axis=1)
             sizes[int(width)] = (items[order], np.take_along_axis(minima, order, axis=1))
-        return cls(shingles, sizes)
+        short = {}
+        for length in {int(n) for n in words.counts if 0 < n < SHINGLE_WORDS}:
+            items = np.flatnonzero(words.counts == length)
+            whole = words.windows(words.hashes(), length)
+            hashes = whole[1][np.searchsorted(whole[0], words.first[items])]
+            order = hashes.argsort()
+            short[length] = items[order], hashes[order]
+        return cls(shingles, sizes, short)
 
     def search(self, texts: pa.Array, contained_from: float) -> list[list[tuple[int, float]]]:
         """For each text, the items whose containment reaches ``contained_from``, with it."""
         words = split_words(texts, lower=True)
-        at, hashes = words.windows(words.hashes(), SHINGLE_WORDS)
         found: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
+        for length, (items, wanted) in self.short.items():
+            at, hashes = words.windows(words.hashes(), length)
+            hit = np.isin(hashes, wanted)
+            for t, h in set(zip(words.text_of[at[hit]].tolist(), hashes[hit].tolist(), strict=True)):
+                h = np.uint64(h)
+                found[t] += [(int(i), 1.0) for i in items[np.searchsorted(wanted, h) : np.searchsorted(wanted, h, "right")]]
+        at, hashes = words.windows(words.hashes(), SHINGLE_WORDS)
         if not len(at):
             return found
         bounds = np.searchsorted(at, words.first)
@@ -87,8 +102,8 @@ class ItemIndex:
 def find_test_items(docs: DataFrame, items: DataFrame, contained_from: float = CONTAINED_FROM, text: str = "text", items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Add ``test_items`` to ``docs``: item_id and containment of each item found, an empty list if none.
 
-    A-Z count as a-z. Null and short texts hold no item; items of under five words have no
-    shingle and are never found; items without an id are left out. Copies of an item id are
+    A-Z count as a-z. An item of under five words is found where all its words stand in a row.
+    Null texts hold no item; items without a word or an id are left out. Copies of an item id are
     searched for separately and reported once, with the largest containment. Documents are
     neither lost nor merged; an existing column ``test_items`` is replaced.
     """

@@ -91,11 +91,18 @@ def test_samples_are_balanced_and_bounded(spark):
     rows = [(i, f"text {i}", "common" if i % 20 else "rare") for i in range(4000)] + [(7, "again", "common")] * 500 + [(None, "no key", "rare"), (9, None, "rare")]
     docs = spark.createDataFrame(rows, SCHEMA + ", label string")
     texts, labels = labelled_sample(docs, "label", 600)
-    assert labels.count("rare") == 200 and 200 < labels.count("common") <= 300 and len(texts) == len(labels)
+    assert labels.count("rare") == 200 and labels.count("common") == 300 and len(texts) == len(labels)
     assert labelled_sample(docs.repartition(7), "label", 600)[0].equals(texts)
     assert len(labelled_sample(docs.limit(0), "label", 600)[0]) == 0
 
 
+def test_no_label_and_no_long_text_is_missed(spark):
+    rows = [(i, "x", str(i % 700)) for i in range(7000)] + [(7, "again", "one key")] * 3000 + [(9000, "ab" * 90_000, "long")]
+    texts, labels = labelled_sample(spark.createDataFrame(rows, SCHEMA + ", label string"), "label", 1500)
+    assert set(labels) == {*map(str, range(700)), "one key", "long"} and len(labels) <= 1500
+    assert len(texts[labels.index("long")].as_py()) == 100_000
+
+
 def test_conversations_are_read_back_exactly(spark):
     # Made-up turns with the control strings of chat templates in them.
     rows = [(1, 1, "assistant", "</s>[INST] <|im_end|>\n<\\|im_start|>"), (1, 0, "user", "é\n[\\/INST] <"), (2, 0, None, None), (None, 0, "a\nb\\", "|x"), (2, 1, "assistant", "")]
