@@ -114,6 +114,16 @@ def test_spearman_pairs_match_numpy(spark, sf001):
         assert r.rho == pytest.approx(float(z[r.vec_a][0] @ z[r.vec_b][0]), abs=1e-9)
 
 
+def test_pairs_across_parts_of_a_group(spark, sf001, monkeypatch):
+    from newsframe.operators import spearman
+
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").where("vec_id % 5 = 0")
+    pairs = lambda: {(r.vec_a, r.vec_b): r.rho for r in spearman.pair_correlations(rows, "vec_id", "embedding", "label").collect()}
+    whole = pairs()
+    monkeypatch.setattr(spearman, "PART_VECTORS", 3)
+    assert pairs() == pytest.approx(whole, abs=1e-12) and len(whole) > 100
+
+
 def test_feature_correlation_matches_pandas(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     m = pd.DataFrame([list(r.embedding) for r in rows if r.embedding is not None]).astype("float64")
