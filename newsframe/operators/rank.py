@@ -5,10 +5,15 @@ weights are normalised once per source and the edge table is partitioned by sour
 each round then joins the current ranks to the edges and sums contributions by target.
 Lineage is cut every few rounds in the shared checkpoint folder, so a lost executor
 recomputes at most those rounds.
+
+Where no edge leaves its group (sentences of one article, say), all rounds of a group run in
+one task, and its edges are never shuffled between rounds.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +40,19 @@ def propagate(
     damping: float = 0.85,
     initial: float = 1.0,
     checkpoint_every: int = 5,
+    within: str | None = None,
 ) -> DataFrame:
     """Ranks after ``iterations`` synchronous rounds.
 
     ``nodes`` has the key columns ``keys``; ``edges`` has ``src_<k>``, ``dst_<k>`` and
     ``weight``. Every rank starts at ``initial``. Returns the node keys and ``rank``.
+
+    ``within`` names the one of two keys that both ends of every edge share; edges already
+    laid out by it are read where they are.
     """
+    if within:
+        (key,) = [k for k in keys if k != within]
+        return _propagate_within(nodes, edges, within, key, iterations, damping, initial)
     base = 1.0 - damping
     src = [f"src_{k}" for k in keys]
     dst = [f"dst_{k}" for k in keys]
@@ -63,3 +75,30 @@ def propagate(
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
             ranks = cut_lineage(ranks)
     return ranks
+
+
+def _propagate_within(nodes: DataFrame, edges: DataFrame, group: str, key: str, iterations: int, damping: float, initial: float) -> DataFrame:
+    """The rounds of :func:`propagate` over ``group`` and ``key``, each group's in one task."""
+    base = 1.0 - damping
+
+    def rounds(rows: pa.Table) -> pa.Table:
+        ends = np.concatenate([rows.column("src").to_numpy(), rows.column("dst").to_numpy()])
+        weight = rows.column("weight").to_numpy()
+        found, at = np.unique(ends, return_inverse=True)
+        src, dst = at[: len(weight)], at[len(weight) :]
+        out = np.bincount(src, weight, len(found))[src]
+        share = np.divide(weight, out, out=np.zeros(len(weight)), where=out != 0)
+        rank = np.full(len(found), float(initial))
+        for _ in range(iterations):
+            rank = base + damping * np.bincount(dst, share * rank[src], len(found))
+        return pa.table({group: pa.repeat(rows.column(group)[0], len(found)), key: found, "rank": rank})
+
+    inner = edges.select(
+        F.col(f"src_{group}").alias(group), F.col(f"src_{key}").alias("src"), F.col(f"dst_{key}").alias("dst"), "weight"
+    )
+    kinds = dict(nodes.dtypes)
+    ranks = inner.groupBy(group).applyInArrow(rounds, f"{group} {kinds[group]}, {key} {kinds[key]}, rank double")
+    unlinked = F.lit(base if iterations else float(initial))
+    return nodes.select(group, key).distinct().join(ranks, [group, key], "left").select(
+        group, key, F.coalesce("rank", unlinked).alias("rank")
+    )

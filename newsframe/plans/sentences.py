@@ -2,10 +2,10 @@
 
 Sentences are cut at full- and half-width end marks; each is segmented like the rest of
 the news text. Similarity of two sentences of one article is the size of the multiset
-intersection of their tokens over the sum of the logarithms of their lengths. Pairs are
-found by a self-join on (article, token) of per-sentence token counts, so sentences that
-share no token are never compared. Importance is ten rounds of weighted propagation on
-that graph.
+intersection of their tokens over the sum of the logarithms of their lengths. Sentences are
+laid out by article once; the sentences that hold a token then meet where they are, so
+sentences that share no token are never compared and their links are never shuffled.
+Importance is ten rounds of weighted propagation on that graph, each article in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import strip_whitespace
+from newsframe.operators.layout import shuffle_partitions
 from newsframe.operators.rank import propagate
 from newsframe.operators.segment import Segmenter
 from newsframe.plans.news import articles, segmenter
@@ -53,21 +54,23 @@ def overlap_tokens(df: DataFrame) -> DataFrame:
 def similarity_edges(sentences: DataFrame) -> DataFrame:
     """``(article_id, src, dst, overlap, similarity)`` for sentence pairs sharing a token."""
     s = overlap_tokens(sentences).select("article_id", "sentence_index", F.size("tokens").alias("n"), "tokens")
+    # Every grouping below includes the article, so this is the only shuffle.
+    s = s.where("article_id IS NOT NULL").repartition(shuffle_partitions(s.sparkSession), "article_id")
     counts = s.select("article_id", "sentence_index", "n", F.explode("tokens").alias("token")).groupBy(
         "article_id", "sentence_index", "n", "token"
     ).agg(F.count(F.lit(1)).alias("c"))
-    a = counts.select("article_id", "token", F.col("sentence_index").alias("src"), F.col("n").alias("n_src"), F.col("c").alias("c_src"))
-    b = counts.select("article_id", "token", F.col("sentence_index").alias("dst"), F.col("n").alias("n_dst"), F.col("c").alias("c_dst"))
+    holders = counts.groupBy("article_id", "token").agg(F.array_sort(F.collect_list(F.struct("sentence_index", "n", "c"))).alias("held"))
+    firsts = holders.where(F.size("held") > 1).select("article_id", "held", F.posexplode("held").alias("at", "a"))
+    met = firsts.select("article_id", "a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
     pairs = (
-        a.join(b, ["article_id", "token"])
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("article_id", "src", "dst", "n_src", "n_dst")
-        .agg(F.sum(F.least("c_src", "c_dst")).cast("int").alias("overlap"))
-    )
-    denom = F.log(F.col("n_src").cast("double")) + F.log(F.col("n_dst").cast("double"))
-    return pairs.where((F.col("overlap") > 0) & (denom > 0)).select(
-        "article_id", "src", "dst", "overlap", (F.col("overlap") / denom).alias("similarity")
+        met.where("a.sentence_index != b.sentence_index")
+        .groupBy("article_id", F.col("a.sentence_index").alias("i"), F.col("b.sentence_index").alias("j"), F.col("a.n").alias("n_i"), F.col("b.n").alias("n_j"))
+        .agg(F.sum(F.least("a.c", "b.c")).cast("int").alias("overlap"))
     )
+    denom = F.log(F.col("n_i").cast("double")) + F.log(F.col("n_j").cast("double"))
+    linked = pairs.where((F.col("overlap") > 0) & (denom > 0)).select("article_id", "i", "j", "overlap", (F.col("overlap") / denom).alias("similarity"))
+    both = F.array(*(F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ij", "ji")))
+    return linked.select("article_id", F.inline(both), "overlap", "similarity")
 
 
 def sentence_similarity(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +88,7 @@ def importance(sents: DataFrame, iterations: int = 10) -> DataFrame:
         F.col("similarity").alias("weight"),
     )
     nodes = sents.select("article_id", "sentence_index")
-    ranks = propagate(nodes, edges, ["article_id", "sentence_index"], iterations)
+    ranks = propagate(nodes, edges, ["article_id", "sentence_index"], iterations, within="article_id")
     return ranks.select("article_id", F.col("sentence_index").cast("int"), F.col("rank").alias("score"))
 
 

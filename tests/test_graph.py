@@ -47,6 +47,14 @@ def test_sentence_rank_matches_power_iteration(spark, sf0001):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
 
 
+def test_sentence_links_are_never_shuffled(spark):
+    rows = spark.createDataFrame([(1, 0, ["a", "b"]), (1, 1, ["a", "c"])], "article_id long, sentence_index int, tokens array<string>")
+    plan = sentences.similarity_edges(rows)._jdf.queryExecution().sparkPlan().toString()
+    edges = sentences.similarity_edges(rows)
+    assert edges.count() == 2 and "Join" not in plan
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_similarity_is_symmetric_multiset_overlap(spark, sf0001):
     sents = {(r.article_id, r.sentence_index): r.tokens for r in sentences.split_sentences(spark, sf0001).collect()}
     ignored = set(sentences.OVERLAP_IGNORED)
