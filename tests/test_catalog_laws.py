@@ -53,6 +53,15 @@ def test_approximate_near_duplicates_meet_error_bounds(spark, sf001):
         assert k[0] < k[1] and truth.get(k, 0) >= 0.6 and abs(est - truth[k]) <= 0.1
 
 
+def test_bodies_with_little_in_common_are_not_compared(spark):
+    # Made-up bodies: a tenth of each is a phrase that all share, one pair is nearly equal.
+    shared = "".join(chr(0x4E00 + i) for i in range(40))
+    bodies = [(i, shared + "".join(chr(0x5000 + 397 * i + j) for j in range(360))) for i in range(40)]
+    bodies.append((99, bodies[7][1][:-5]))
+    met = catalog.colliding_pairs(spark.createDataFrame(bodies, "id long, key string"), 20, 4).collect()
+    assert (7, 99) in {(r.a, r.b) for r in met} and len(met) < 20
+
+
 def test_exact_duplicates_group_members(spark, sf001):
     groups = catalog.exact_duplicate_articles(spark, sf001).collect()
     for g in groups:
