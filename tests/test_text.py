@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from newsframe.operators.segment import segment_udf
 from newsframe.plans import news
 from tests.tables import news_tables
 
@@ -227,3 +230,15 @@ def test_top_terms_per_tag_matches_python(spark, sf001):
             want[(t, rank)] = term
     got = {(r.tag, r.rank): r.term for r in news.top_terms_per_tag(spark, sf001).collect()}
     assert got == want
+
+
+def test_words_of_a_batch_are_not_held_as_strings(spark):
+    # 500,000 words in one batch, which take about 40 MB as Python strings.
+    texts = pa.array(["甲乙丙丁戊" * 200] * 500)
+    scan = segment_udf(spark, ["甲乙丙丁戊己"]).func
+    tracemalloc.start()
+    words = scan(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == 500 and words[499].as_py() == list("甲乙丙丁戊" * 200)
+    assert peak < 10_000_000
