@@ -174,10 +174,11 @@ def hot_news(
     """
     try:
         model = load_topic_model(spark, tables, root)
+        df, _ = training_articles(spark, tables)
     except FileNotFoundError:
-        fit_topic_model(spark, tables, root)
+        # The fit has stored the segmented articles already.
+        _, _, df = fit_topic_model(spark, tables, root)
         model = load_topic_model(spark, tables, root)
-    df, _ = training_articles(spark, tables)
     vecs = cut_lineage(_scored(model, df).select("article_id", "headline", "vector"))
     scores = graph_step_scores(vecs, "article_id", "vector")
     result = cut_lineage(vecs.select("article_id", "headline").join(scores, "article_id"))

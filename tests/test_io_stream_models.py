@@ -156,6 +156,13 @@ def test_scoring_fails_without_a_model(spark, sf0001):
         topics.topic_model_scoring(spark, sf0001, _tmp() + "/none")
 
 
+def test_hot_news_segments_once_when_it_fits_the_model(spark, sf0001, monkeypatch):
+    calls, segment = [], topics.training_articles
+    monkeypatch.setattr(topics, "training_articles", lambda *a: calls.append(a) or segment(*a))
+    assert topics.hot_news(spark, sf0001, _tmp() + "/models", report_dir=_tmp() + "/report").count() > 0
+    assert len(calls) == 1
+
+
 def test_hot_news_laws(spark, sf0001):
     root = _tmp() + "/models"
     topics.fit_topic_model(spark, sf0001, root)
