@@ -11,7 +11,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from newsframe.operators.segment import segment_udf
+from newsframe.operators.segment import TEXTS_IN_PIECE, in_pieces, segment_udf
 from newsframe.plans import news
 from tests.tables import news_tables
 
@@ -242,3 +242,12 @@ def test_words_of_a_batch_are_not_held_as_strings(spark):
     tracemalloc.stop()
     assert len(words) == 500 and words[499].as_py() == list("甲乙丙丁戊" * 200)
     assert peak < 10_000_000
+
+
+def test_words_are_handed_back_in_pieces(spark):
+    segment = in_pieces(segment_udf(spark, ["新闻"]))
+    texts = pa.array(["看新闻", None] * TEXTS_IN_PIECE)
+    pieces = list(segment.func(iter([texts, texts.slice(0, 0), texts.slice(1)])))
+    assert max(map(len, pieces)) == TEXTS_IN_PIECE
+    assert pa.chunked_array(pieces).to_pylist() == [["看", "新闻"], []] * TEXTS_IN_PIECE + ([["看", "新闻"], []] * TEXTS_IN_PIECE)[1:]
+    assert not segment.deterministic
