@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from newsframe.operators.layout import shuffle_partitions
+from newsframe.operators.segment import in_pieces
 from newsframe.session import cut_lineage
 
 
@@ -47,8 +50,9 @@ def propagate(
     ``nodes`` has the key columns ``keys``; ``edges`` has ``src_<k>``, ``dst_<k>`` and
     ``weight``. Every rank starts at ``initial``. Returns the node keys and ``rank``.
 
-    ``within`` names the one of two keys that both ends of every edge share; edges already
-    laid out by it are read where they are.
+    ``within`` names the one of two keys that both ends of every edge share. ``edges`` then has
+    one row for each value of it, with lists ``src`` and ``dst`` of the other key and ``weight``;
+    each entry links both ways.
     """
     if within:
         (key,) = [k for k in keys if k != within]
@@ -80,24 +84,28 @@ def propagate(
 def _propagate_within(nodes: DataFrame, edges: DataFrame, group: str, key: str, iterations: int, damping: float, initial: float) -> DataFrame:
     """The rounds of :func:`propagate` over ``group`` and ``key``, each group's in one task."""
     base = 1.0 - damping
+    kind = dict(nodes.dtypes)[key]
 
-    def rounds(rows: pa.Table) -> pa.Table:
-        ends = np.concatenate([rows.column("src").to_numpy(), rows.column("dst").to_numpy()])
-        weight = rows.column("weight").to_numpy()
-        found, at = np.unique(ends, return_inverse=True)
-        src, dst = at[: len(weight)], at[len(weight) :]
+    def rounds(one: np.ndarray, other: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, at = np.unique(np.concatenate([one, other]), return_inverse=True)
+        src, dst, weight = at, np.roll(at, len(one)), np.concatenate([weight, weight])
         out = np.bincount(src, weight, len(found))[src]
         share = np.divide(weight, out, out=np.zeros(len(weight)), where=out != 0)
         rank = np.full(len(found), float(initial))
         for _ in range(iterations):
             rank = base + damping * np.bincount(dst, share * rank[src], len(found))
-        return pa.table({group: pa.repeat(rows.column(group)[0], len(found)), key: found, "rank": rank})
+        return found, rank
 
-    inner = edges.select(
-        F.col(f"src_{group}").alias(group), F.col(f"src_{key}").alias("src"), F.col(f"dst_{key}").alias("dst"), "weight"
-    )
-    kinds = dict(nodes.dtypes)
-    ranks = inner.groupBy(group).applyInArrow(rounds, f"{group} {kinds[group]}, {key} {kinds[key]}, rank double")
+    @arrow_udf(f"array<struct<{key}: {kind}, rank: double>>")
+    def ranked(links: pa.Array) -> pa.Array:
+        src, dst, weight = links.flatten()
+        ends = np.append(0, np.cumsum(pc.list_value_length(src).to_numpy()))
+        src, dst, weight = (x.flatten().to_numpy() for x in (src, dst, weight))
+        found, ranks = zip(*(rounds(src[a:b], dst[a:b], weight[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)), strict=True)
+        starts = pa.array(np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32))
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ranks))], [key, "rank"]))
+
+    ranks = edges.select(group, F.inline(in_pieces(ranked)(F.struct("src", "dst", "weight"))))
     unlinked = F.lit(base if iterations else float(initial))
     return nodes.select(group, key).distinct().join(ranks, [group, key], "left").select(
         group, key, F.coalesce("rank", unlinked).alias("rank")

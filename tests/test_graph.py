@@ -55,6 +55,22 @@ def test_sentence_links_are_never_shuffled(spark):
     assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_links_are_never_sorted_for_ranks(spark):
+    rows = spark.createDataFrame([(1, 0, ["a", "b"]), (1, 1, ["a", "c"])], "article_id long, sentence_index int, tokens array<string>")
+    ranks = sentences.importance(rows)
+    assert "FlatMapGroups" not in ranks._jdf.queryExecution().sparkPlan().toString()
+    assert {r.sentence_index: r.score for r in ranks.collect()} == pytest.approx({0: 1.0, 1: 1.0})
+
+
+def test_overlap_of_articles_with_more_words_than_multiplied_at_once(spark, monkeypatch):
+    texts = [["a", "a", "b", "c"], ["a", "a", "a", "d"], ["d", "c", "b", "a"], ["e", "f"]]
+    rows = spark.createDataFrame([(k, i, t) for k in (1, 2) for i, t in enumerate(texts)], "article_id long, sentence_index int, tokens array<string>")
+    monkeypatch.setattr(sentences, "WORDS_AT_ONCE", 2)
+    got = {(r.article_id, r.src, r.dst): r.overlap for r in sentences.similarity_edges(rows).collect()}
+    shared = {(i, j): sum((Counter(a) & Counter(b)).values()) for i, a in enumerate(texts) for j, b in enumerate(texts) if i != j}
+    assert got == {(k, *pair): n for k in (1, 2) for pair, n in shared.items() if n}
+
+
 def test_similarity_is_symmetric_multiset_overlap(spark, sf0001):
     sents = {(r.article_id, r.sentence_index): r.tokens for r in sentences.split_sentences(spark, sf0001).collect()}
     ignored = set(sentences.OVERLAP_IGNORED)
