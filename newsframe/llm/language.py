@@ -24,6 +24,8 @@ from newsframe.sources.tables import read_table
 
 NO_LANGUAGE = "und"
 _GRAM = 4
+#: Bytes of sampled text, about, whose n-grams are held at once while counting: the driver counts them.
+COUNTED_BYTES = 1 << 20
 
 
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +47,16 @@ def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], total[np.minimum(offsets, n)]
 
 
+def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct four-byte sequences of all texts and how often each occurs, counted a few texts at a time."""
+    grams, n = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    for piece in pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", COUNTED_BYTES):
+        more, times = np.unique(byte_grams(piece.column("text"))[0], return_counts=True)
+        grams, at = np.unique(np.concatenate([grams, more]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([n, times]), len(grams)).astype(np.int64)
+    return grams, n
+
+
 @dataclass
 class LanguageFilters:
     """``masks[w, slot]`` holds the bits of languages ``64 * w`` and on; ``false_rate`` each language's share of false hits."""
@@ -61,7 +73,7 @@ class LanguageFilters:
         counts = []
         for name in names:
             chosen = texts.filter(pa.array([x == name for x in labels]))
-            grams, n = np.unique(byte_grams(chosen)[0], return_counts=True)
+            grams, n = gram_counts(chosen)
             counts.append((grams, n, n / max(1, n.sum())))
         every = np.unique(np.concatenate([c[0] for c in counts])) if counts else np.zeros(0, np.uint32)
         top = np.zeros(len(every))
@@ -125,7 +137,11 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
 def fit_language_filters(docs: DataFrame, sample_rows: int = 6000) -> LanguageFilters:
     """Learn from at most ``sample_rows`` documents with a ``lang``, spread evenly over the languages."""
     texts, labels = labelled_sample(docs.where(F.col("lang").isNotNull()), "lang", sample_rows)
-    return LanguageFilters.fit(texts, labels)
+    filters = LanguageFilters.fit(texts, labels)
+    # The driver gives the sample's memory back before the next step.
+    del texts
+    pa.default_memory_pool().release_unused()
+    return filters
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

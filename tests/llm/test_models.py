@@ -144,3 +144,19 @@ def test_every_document_gets_one_place(spark):
     placed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string"), block_rows=4, period=20).collect()
     assert len(placed) == len({(r.slot, r.place) for r in placed}) == 300
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, source string")).count() == 0
+
+
+def test_languages_are_counted_a_few_texts_at_a_time(monkeypatch):
+    import tracemalloc
+
+    from newsframe.llm import language
+
+    texts = pa.array(["the news of the day "] * 300_000 + ["les nouvelles du jour "] * 300_000)
+    labels = ["en"] * 300_000 + ["fr"] * 300_000
+    tracemalloc.start()
+    whole = language.LanguageFilters.fit(texts, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 << 20
+    monkeypatch.setattr(language, "COUNTED_BYTES", 100_000)
+    assert (language.LanguageFilters.fit(texts, labels).masks == whole.masks).all()
